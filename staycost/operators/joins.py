@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side that is broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_with_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
+                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Equi-join that broadcasts ``small`` only when a count shows at most ``max_rows`` rows;
+    a larger side is joined by shuffling both sides on the keys.
+
+    ``small`` should be a stored or cheaply computed table, since it is counted first.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), keys, how)
+    return big.join(small, keys, how)
