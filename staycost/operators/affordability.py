@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staycost.operators import sql_text
 from staycost.operators.joins import join_with_small
 from staycost.functions.finance import (
     RATE_PCT, amortized_payment, coverage_pct, monthly_cost, property_tax, simple_interest_payment,
@@ -74,3 +75,24 @@ def top_coverage_cities(table: DataFrame, k: int = 3) -> DataFrame:
         F.col("monthly_mortgage").asc())
     ranked = table.where(F.col("coverage_pct").isNotNull()).withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("state", "rank", "city", "bedrooms", "coverage_pct")
+
+
+def _affordability_sql(year: int = 2019) -> str:
+    city = (f"SELECT city_n AS city, bedrooms_n AS bedrooms, "
+            f"{sql_text.half_up_div('sum(tenths)', '10 * count(*)')} AS a, "
+            "first(state ORDER BY source_file, raw_city NULLS FIRST, raw_bedrooms NULLS FIRST) AS state "
+            f"FROM ({sql_text.city_tenths_rows(year)}) AS r GROUP BY city_n, bedrooms_n")
+    homes = f"SELECT state, bedrooms, tenths AS h FROM ({sql_text.state_value_tenths(year)}) AS s"
+    taxed = (f"SELECT c.state, c.bedrooms, c.city, c.a, v.h, {sql_text.half_up_div('v.h', '600')} AS tt "
+             f"FROM ({city}) AS c JOIN ({homes}) AS v ON c.state = v.state AND c.bedrooms = v.bedrooms")
+    costed = f"SELECT *, {sql_text.half_up_div('h * 7231 + tt * 3600000', '3600000')} AS mt FROM ({taxed}) AS t"
+    return ("SELECT DISTINCT state, bedrooms, city, CAST(a AS DOUBLE) AS average, "
+            "CAST(h AS DOUBLE) / 10 AS house_average, CAST(tt AS DOUBLE) / 10 AS tax, "
+            "CAST(mt AS DOUBLE) / 10 AS monthly_mortgage, "
+            f"CAST(CASE WHEN mt <> 0 THEN {sql_text.half_up_div('10000 * a', 'mt')} END AS DOUBLE) / 10 AS coverage_pct "
+            f"FROM ({costed}) AS m")
+
+
+# Reference SQL (DuckDB, over the input tables as views): the affordability table on scaled
+# integers (tenths of a dollar), with the fixed 3.3% rate and 30% down (0.7 × 1.033 = 0.7231).
+AFFORDABILITY_SQL = _affordability_sql()

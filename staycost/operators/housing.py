@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycost.functions.names import home_value_bedrooms
+from staycost.operators import sql_text
 from staycost.functions.numbers import NUMBER, mean_half_up, read_number
 
 YEAR = 2019
@@ -89,3 +90,13 @@ def home_value_gaps(wide: DataFrame) -> DataFrame:
     first = F.coalesce(*[F.when(readable[m], F.lit(m)) for m in months])
     rows = wide.select("source_file", "RegionID", missing.alias("missing"), first.alias("first_month"))
     return rows.where(F.col("missing") > 0).dropDuplicates(["source_file", "RegionID"])
+
+
+# Reference SQL (DuckDB, over the input tables as views) stating what the jobs above return.
+HOME_VALUE_ROW_MEANS_SQL = (
+    "SELECT source_file, RegionID, state, city, bedrooms, CAST(tenths AS DOUBLE) / 10 AS house_average "
+    f"FROM ({sql_text.row_mean_tenths(YEAR)}) AS r")
+
+STATE_HOME_VALUES_SQL = (
+    "SELECT source_file, state, bedrooms, CAST(tenths AS DOUBLE) / 10 AS house_average "
+    f"FROM ({sql_text.state_value_tenths(YEAR)}) AS s")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycost.operators import sql_text
 from staycost.functions.names import snapshot_market, snapshot_month, snapshot_year
 from staycost.functions.numbers import mean_half_up, parse_price
 from staycost.functions.places import (
@@ -168,3 +169,28 @@ def market_periods(listings: DataFrame) -> DataFrame:
         "year": snapshot_year("source_file"),
         "month": snapshot_month("source_file"),
     })
+
+
+# Reference SQL (DuckDB, over the input tables as views) stating what the jobs above return.
+CLEAN_LISTINGS_SQL = sql_text.clean_listings(YEAR)
+
+PARSED_PRICES_SQL = f"SELECT source_file, id, price, {sql_text.price_value()} AS price_value FROM listing_snapshots"
+
+SNAPSHOT_RATES_SQL = (
+    "SELECT source_file, city, bedrooms, CAST(tenths AS DOUBLE) / 10 AS average, state, month "
+    f"FROM ({sql_text.snapshot_tenths(YEAR)}) AS s")
+
+SNAPSHOT_RATES_STRIP_COMMAS_SQL = (
+    "SELECT source_file, city, bedrooms, CAST(tenths AS DOUBLE) / 10 AS average, state, month "
+    f"FROM ({sql_text.snapshot_tenths(YEAR, strip_commas=True)}) AS s")
+
+CITY_RATES_SQL = (
+    "SELECT city_n AS city, bedrooms_n AS bedrooms, "
+    f"CAST({sql_text.half_up_div('sum(tenths)', '10 * count(*)')} AS DOUBLE) AS average, "
+    "first(state ORDER BY source_file, raw_city NULLS FIRST, raw_bedrooms NULLS FIRST) AS state "
+    f"FROM ({sql_text.city_tenths_rows(YEAR)}) AS r GROUP BY city_n, bedrooms_n")
+
+NORMALIZED_CITY_MAP_SQL = (
+    f"SELECT raw_city, {sql_text.initcap('ltrim(raw_city, chr(32))')} AS city, "
+    f"coalesce({sql_text.kept_city('raw_city')}, false) AS kept "
+    "FROM (SELECT DISTINCT city AS raw_city FROM listing_snapshots) AS d")

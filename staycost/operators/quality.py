@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staycost.functions.names import snapshot_date, snapshot_market, snapshot_month, snapshot_year
 from staycost.functions.numbers import is_blank, parse_price
 from staycost.functions.places import bedrooms_unreadable
+from staycost.operators import sql_text
 
 LATE_DAYS = 7
 
@@ -116,3 +117,46 @@ def listing_lifecycle(listings: DataFrame) -> DataFrame:
         F.min("first_d").alias("first_seen"), F.max("last_d").alias("last_seen"),
         F.sum("files").alias("snapshots"), F.count(F.lit(1)).alias("markets"))
     return per_id.select("id", "market", "first_seen", "last_seen", "snapshots", "markets")
+
+
+# Reference SQL (DuckDB, over the input tables as views) stating what the jobs above return.
+_PV = sql_text.price_value()
+_BLANK_CITY = r"(city IS NULL OR NOT regexp_matches(city, '\S'))"
+_BLANK_PRICE = r"(price IS NULL OR NOT regexp_matches(price, '\S'))"
+_BAD_BEDROOMS = f"(TRY_CAST({sql_text.trim_ws('bedrooms')} AS DECIMAL(24,6)) IS NULL)"
+
+SNAPSHOT_CATALOG_SQL = (
+    f"SELECT source_file, {sql_text.snap_market()} AS market, {sql_text.snap_year()} AS year, "
+    f"{sql_text.snap_month()} AS month, {sql_text.snap_date()} AS snapshot_date, count(*) AS rows, "
+    "min(landed_at) AS first_landed_at FROM listing_snapshots GROUP BY source_file")
+
+LISTING_QUALITY_REPORT_SQL = (
+    "SELECT source_file, count(*) AS rows, count(DISTINCT id) AS distinct_ids, "
+    "count(*) - count(DISTINCT id) AS repeated_rows, "
+    f"count(*) FILTER (WHERE {_BLANK_CITY}) AS null_city, "
+    f"count(*) FILTER (WHERE {_BLANK_PRICE}) AS blank_price, "
+    f"count(*) FILTER (WHERE NOT {_BLANK_PRICE} AND {_PV} IS NULL) AS bad_price, "
+    f"count(*) FILTER (WHERE {_BAD_BEDROOMS}) AS null_bedrooms "
+    "FROM listing_snapshots GROUP BY source_file")
+
+DUPLICATE_LISTING_ROWS_SQL = (
+    "SELECT source_file, id, count(*) AS copies FROM listing_snapshots GROUP BY source_file, id HAVING count(*) > 1")
+
+QUARANTINE_LISTING_ROWS_SQL = (
+    "SELECT source_file, id, reason FROM (SELECT source_file, id, CASE "
+    f"WHEN {sql_text.snap_year()} IS NULL OR {sql_text.snap_month()} IS NULL THEN 'file_name' "
+    f"WHEN {_PV} IS NULL THEN 'price' WHEN {_BLANK_CITY} THEN 'city' WHEN {_BAD_BEDROOMS} THEN 'bedrooms' "
+    "END AS reason FROM listing_snapshots) AS t WHERE reason IS NOT NULL")
+
+LATE_SNAPSHOT_FILES_SQL = (
+    "SELECT source_file, snapshot_date, landed_at, days_late FROM ("
+    f"SELECT source_file, {sql_text.snap_date()} AS snapshot_date, min(landed_at) AS landed_at, "
+    f"CAST(floor((epoch(min(landed_at)) - epoch(CAST({sql_text.snap_date()} AS TIMESTAMP))) / 86400) AS INTEGER) AS days_late "
+    "FROM listing_snapshots GROUP BY source_file) AS f "
+    f"WHERE snapshot_date IS NOT NULL AND days_late > {LATE_DAYS}")
+
+MARKET_MONTH_COUNTS_SQL = (
+    f"SELECT {sql_text.snap_market()} AS market, {sql_text.snap_year()} AS year, {sql_text.snap_month()} AS month, "
+    f"count(DISTINCT source_file) AS files, count(*) AS rows, count(DISTINCT id) AS listings, "
+    f"count({_PV}) AS priced FROM listing_snapshots "
+    f"WHERE {sql_text.snap_year()} IS NOT NULL AND {sql_text.snap_month()} IS NOT NULL GROUP BY 1, 2, 3")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycost.functions.numbers import mean_half_up, read_number
+from staycost.operators import sql_text
 
 YEAR = 2019
 SERIES_15 = "MORTGAGE15US"
@@ -56,3 +57,22 @@ def rate_revisions(rates: DataFrame, series: str = SERIES_15) -> DataFrame:
     grouped = distinct.groupBy("observation_date").agg(
         F.count("v").alias("n"), F.array_sort(F.collect_list("v")).alias("values"))
     return grouped.where(F.col("n") > 1).select("observation_date", "values")
+
+
+# Reference SQL (DuckDB, over the input tables as views) stating what the jobs above return.
+_V15 = sql_text.trim_ws("MORTGAGE15US")
+_V30 = sql_text.trim_ws("MORTGAGE30US")
+
+ANNUAL_RATE_SQL = (
+    f"SELECT CAST(avg(TRY_CAST({_V15} AS DECIMAL(12,4))) AS DOUBLE) AS avg_rate FROM mortgage_rates "
+    f"WHERE starts_with(observation_date, '{YEAR}')")
+
+ANNUAL_RATES_BY_YEAR_SQL = (
+    f"SELECT TRY_CAST(substr(observation_date, 1, 4) AS INTEGER) AS year, "
+    f"CAST(avg(TRY_CAST({_V15} AS DECIMAL(12,4))) AS DOUBLE) AS avg_rate, "
+    f"count(TRY_CAST({_V15} AS DECIMAL(12,4))) AS observations FROM mortgage_rates GROUP BY 1")
+
+MONTHLY_RATES_SQL = (
+    f"SELECT substr(observation_date, 1, 7) AS year_month, "
+    f"CAST(avg(TRY_CAST({_V15} AS DECIMAL(12,4))) AS DOUBLE) AS rate15, "
+    f"CAST(avg(TRY_CAST({_V30} AS DECIMAL(12,4))) AS DOUBLE) AS rate30 FROM mortgage_rates GROUP BY 1")

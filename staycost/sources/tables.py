@@ -8,6 +8,7 @@ thousands of characters and are never read by the rate jobs).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,11 @@ def work_root(spark: SparkSession) -> str:
     Jobs write their stage tables and stream checkpoints below it, so every executor can read
     them and a lost executor loses nothing that was written.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session has no other machines, so a folder of this machine is shared by all tasks.
+        root = tempfile.mkdtemp(prefix="staycost-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return root.rstrip("/")
