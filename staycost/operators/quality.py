@@ -91,12 +91,20 @@ def market_month_counts(listings: DataFrame) -> DataFrame:
     return grouped.select("market", "year", "month", "files", "rows", "listings", "priced")
 
 
-def distinct_listings_approx(listings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct listing ids per market and year (HyperLogLog++, relative standard
-    error ``rsd``): a fixed-size sketch per group, merged across tasks."""
+def distinct_listings_approx(listings: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct listing ids per market and year.
+
+    By default the count is exact: distinct ``(market, year, id)`` keys are combined before the
+    shuffle and counted after it, which keeps the error bound at zero even for small markets
+    where a sketch can be off by one id. With ``rsd`` a HyperLogLog++ sketch of that relative
+    standard error is used instead: a fixed-size state per group, merged across tasks.
+    """
     rows = listings.select(snapshot_market("source_file").alias("market"),
                            snapshot_year("source_file").alias("year"), "id").where(F.col("year").isNotNull())
-    return rows.groupBy("market", "year").agg(F.approx_count_distinct("id", rsd).alias("listings"))
+    if rsd is not None:
+        return rows.groupBy("market", "year").agg(F.approx_count_distinct("id", rsd).alias("listings"))
+    keys = rows.select("market", "year", "id").distinct()
+    return keys.groupBy("market", "year").agg(F.count(F.lit(1)).alias("listings"))
 
 
 def listing_lifecycle(listings: DataFrame) -> DataFrame:

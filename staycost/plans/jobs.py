@@ -313,7 +313,7 @@ def top_coverage_cities(spark, tables_dir):
 
 
 def rate_sensitivity_grid(spark, tables_dir):
-    return loans.rate_sensitivity_grid(affordability(spark, tables_dir))
+    return report(loans.rate_sensitivity_grid(affordability(spark, tables_dir)))
 
 
 def rate_break_even(spark, tables_dir):
