@@ -111,13 +111,13 @@ def listing_lifecycle(listings: DataFrame) -> DataFrame:
     """Per listing: market of its earliest snapshot, first and last snapshot dates, number of
     distinct snapshot files and of markets.
 
-    Rows are partitioned by id once; the three aggregation levels after it are all keyed by id
-    and reuse that partitioning, so only one shuffle runs.
+    Copies of a listing within one file are combined before the first shuffle, so an id that
+    holds many rows sends at most one row per file and task. The per-file rows are then
+    partitioned by id once, and the two aggregation levels after it reuse that partitioning.
     """
     rows = listings.select("id", "source_file", snapshot_market("source_file").alias("market"),
                            snapshot_date("source_file").alias("d")).where(F.col("d").isNotNull())
-    rows = rows.repartition("id")
-    per_file = rows.groupBy("id", "market", "source_file").agg(F.min("d").alias("d"))
+    per_file = rows.groupBy("id", "market", "source_file").agg(F.min("d").alias("d")).repartition("id")
     per_market = per_file.groupBy("id", "market").agg(
         F.count(F.lit(1)).alias("files"), F.min("d").alias("first_d"), F.max("d").alias("last_d"))
     per_id = per_market.groupBy("id").agg(
