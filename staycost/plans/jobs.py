@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staycost.functions.finance import RATE_PCT
 from staycost.operators import affordability as aff
-from staycost.operators import archives, discovery, housing, listings, loans, modeling, quality, rates
+from staycost.operators import archives, discovery, housing, listings, loans, markets, modeling, quality, rates
 from staycost.operators import report
 from staycost.plans.pipeline import Options, build_affordability
 from staycost.sources.storage import write_append, write_create, write_overwrite, write_partitions
@@ -107,6 +107,14 @@ def distinct_listings_approx(spark, tables_dir):
     return quality.distinct_listings_approx(_listings(spark, tables_dir))
 
 
+def room_type_mix(spark, tables_dir):
+    return markets.room_type_mix(_listings(spark, tables_dir))
+
+
+def host_listing_counts(spark, tables_dir):
+    return markets.host_listing_counts(_listings(spark, tables_dir))
+
+
 # Rates per snapshot and per city -----------------------------------------------------------
 
 def _clean(spark, tables_dir, year=YEAR):

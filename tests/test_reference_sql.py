@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from staycost.operators import affordability, housing, listings, quality, rates
+from staycost.operators import affordability, housing, listings, markets, quality, rates
 from staycost.plans import jobs
 from tests.compare import assert_same_rows, duckdb_over
 
@@ -29,6 +29,8 @@ CASES = {
     "late_snapshot_files": (jobs.late_snapshot_files, quality.LATE_SNAPSHOT_FILES_SQL),
     "market_month_counts": (jobs.market_month_counts, quality.MARKET_MONTH_COUNTS_SQL),
     "affordability": (jobs.affordability, affordability.AFFORDABILITY_SQL),
+    "room_type_mix": (jobs.room_type_mix, markets.ROOM_TYPE_MIX_SQL),
+    "host_listing_counts": (jobs.host_listing_counts, markets.HOST_LISTING_COUNTS_SQL),
 }
 
 
