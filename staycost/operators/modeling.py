@@ -90,22 +90,14 @@ def price_model_pipeline() -> Pipeline:
     ])
 
 
-def in_training_split(train_share: int = 8) -> F.Column:
-    """Deterministic split by listing id, so a listing's snapshots never sit on both sides and a
-    retried task assigns the same rows."""
-    return F.pmod(F.xxhash64("id"), F.lit(10)) < F.lit(train_share)
-
-
 def fit_price_model(features: DataFrame) -> PipelineModel:
-    return price_model_pipeline().fit(features.where(in_training_split()))
+    """Fit the price pipeline on ``price_features`` rows."""
+    return price_model_pipeline().fit(features)
 
 
 def nightly_price_predictions(listings: DataFrame) -> DataFrame:
-    """Train on the training split and predict every priced listing row; ``split`` tells which
-    rows were held out."""
-    features = price_features(listings).withColumn(
-        "split", F.when(in_training_split(), "train").otherwise("test"))
-    model = fit_price_model(features)
-    scored = model.transform(features)
+    """Train on every priced listing row and return each row's predicted nightly price."""
+    features = price_features(listings)
+    scored = fit_price_model(features).transform(features)
     return scored.select("source_file", "id", "market", "room_type", "bedrooms", "accommodates", "price",
-                         F.expm1("prediction").alias("predicted_price"), "split")
+                         F.expm1("prediction").alias("predicted_price"))

@@ -233,8 +233,7 @@ def price_rate_elasticity(spark, tables_dir):
 
 
 def nightly_price_model(spark, tables_dir):
-    """Predicted nightly price of every priced listing row from a model trained on the rows of
-    the training split."""
+    """Predicted nightly price of every priced listing row from a model trained on all of them."""
     return modeling.nightly_price_predictions(_listings(spark, tables_dir))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staycost.operators.listings import city_price_quantiles, clean_listings, priced_city_rows
 from staycost.operators.loans import amortization_schedules, rate_break_even, rate_sensitivity_grid
 from staycost.operators.modeling import (
-    in_training_split, market_month_prices, month_rates, nightly_price_predictions, price_rate_elasticity,
+    fit_price_model, market_month_prices, month_rates, price_features, price_rate_elasticity,
 )
 from staycost.operators.quality import distinct_listings_approx
 from staycost.functions.names import snapshot_market, snapshot_year
@@ -114,9 +114,12 @@ def test_elasticity_matches_numpy(spark, mid_dir, mid_listings):
 
 
 def test_price_model_beats_mean_on_held_out_rows(mid_listings):
-    pred = nightly_price_predictions(mid_listings).toPandas()
-    test, train = pred[pred["split"] == "test"], pred[pred["split"] == "train"]
+    # Listings are split by id so one listing's snapshots never sit on both sides.
+    features = price_features(mid_listings).withColumn("held_out", F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
+    model = fit_price_model(features.where(~F.col("held_out")))
+    scored = model.transform(features).select("held_out", "label", "prediction").toPandas()
+    test, train = scored[scored["held_out"]], scored[~scored["held_out"]]
     assert len(test) > 0 and len(train) > len(test)
-    model_err = np.mean(np.abs(np.log1p(test["price"]) - np.log1p(test["predicted_price"])))
-    mean_err = np.mean(np.abs(np.log1p(test["price"]) - np.mean(np.log1p(train["price"]))))
+    model_err = np.mean(np.abs(test["label"] - test["prediction"]))
+    mean_err = np.mean(np.abs(test["label"] - train["label"].mean()))
     assert model_err < 0.8 * mean_err
