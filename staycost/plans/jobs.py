@@ -15,7 +15,9 @@ from staycost.operators import affordability as aff
 from staycost.operators import archives, discovery, housing, listings, loans, markets, modeling, quality, rates
 from staycost.operators import report
 from staycost.plans.pipeline import Options, build_affordability
-from staycost.sources.storage import write_append, write_create, write_overwrite, write_partitions
+from staycost.sources.storage import (
+    CSV_EXACT, read_csv_exact, write_append, write_create, write_overwrite, write_partitions,
+)
 from staycost.sources.tables import (
     ARCHIVES, HOME_VALUES, INDEX_PAGES, LISTINGS, RATES, new_run_dir, read_table,
 )
@@ -58,6 +60,18 @@ def clean_listings(spark, tables_dir):
     return spark.read.parquet(path).select(*out.columns)
 
 
+def clean_listings_csv(spark, tables_dir):
+    """One year's cleaned listing rows stored as header CSV files, one folder per snapshot file
+    (a rerun replaces that file's rows), and read back. Text survives exactly: leading and
+    trailing spaces, quotes, commas and line breaks inside fields, and NULL apart from ''."""
+    out = listings.clean_listings(_listings(spark, tables_dir), YEAR)
+    path = f"{new_run_dir(spark, 'clean_listings_csv')}/listings"
+    write_partitions(out, path, ["source_file"], fmt="csv", options=CSV_EXACT)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in out.schema.fields if f.name != "source_file")
+    back = read_csv_exact(spark, path, f"{schema}, source_file string")
+    return back.select(*out.columns)
+
+
 def clean_listings_drop_blank_price(spark, tables_dir):
     return listings.clean_listings(_listings(spark, tables_dir), YEAR, drop_blank_price=True)
 

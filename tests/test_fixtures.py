@@ -118,3 +118,21 @@ def test_amortized_payment_example(spark):
     from pyspark.sql import functions as F
     value = spark.range(1).select(amortized_payment(F.lit(Decimal("300000.0"))).alias("p")).collect()[0].p
     assert abs(value - 919.71) < 0.01
+
+
+def test_csv_round_trip_keeps_text_exactly(spark):
+    import os
+    import tempfile
+
+    from staycost.sources.storage import CSV_EXACT, read_csv_exact, write_partitions
+    # Made-up rows with awkward text: spaces at both ends, quotes, commas, a line break, '' and NULL.
+    rows = [("a_2019-01-01_listings.csv", "  two spaces  ", 'say "hi", ok', "line\nbreak"),
+            ("a_2019-01-01_listings.csv", "", None, "\ttab"),
+            ("b_2019-02-01_listings.csv", " x", "y ", None)]
+    df = spark.createDataFrame(rows, "source_file string, a string, b string, c string")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")
+    write_partitions(df, path, ["source_file"], fmt="csv", options=CSV_EXACT)
+    # A rerun replaces only the partitions it writes.
+    write_partitions(df.where("source_file like 'b%'"), path, ["source_file"], fmt="csv", options=CSV_EXACT)
+    back = read_csv_exact(spark, path, "a string, b string, c string, source_file string")
+    assert sorted(back.select("source_file", "a", "b", "c").collect(), key=str) == sorted(df.collect(), key=str)

@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, duckdb_over
 
 CASES = {
     "clean_listings": (jobs.clean_listings, listings.CLEAN_LISTINGS_SQL),
+    "clean_listings_csv": (jobs.clean_listings_csv, listings.CLEAN_LISTINGS_SQL),
     "parsed_prices": (jobs.parsed_prices, listings.PARSED_PRICES_SQL),
     "snapshot_rates": (jobs.snapshot_rates, listings.SNAPSHOT_RATES_SQL),
     "snapshot_rates_strip_commas": (jobs.snapshot_rates_strip_commas, listings.SNAPSHOT_RATES_STRIP_COMMAS_SQL),
