@@ -16,7 +16,7 @@ from staycost.operators import archives, discovery, housing, listings, loans, ma
 from staycost.operators import report
 from staycost.plans.pipeline import Options, build_affordability
 from staycost.sources.storage import (
-    CSV_EXACT, read_csv_exact, write_append, write_create, write_overwrite, write_partitions,
+    CSV_EXACT, file_catalog, read_csv_exact, write_append, write_create, write_overwrite, write_partitions,
 )
 from staycost.sources.tables import (
     ARCHIVES, HOME_VALUES, INDEX_PAGES, LISTINGS, RATES, new_run_dir, read_table,
@@ -395,6 +395,13 @@ def archive_listing_rows(spark, tables_dir):
     return archives.read_csv_by_header(spark, files)
 
 
+def stored_archive_files(spark, tables_dir):
+    """The files the archive ingest stored, listed from storage without reading their content:
+    ``(source_file, path, length, modified)``."""
+    _, files = _ingest(spark, tables_dir)
+    return file_catalog(spark, files, "*.csv")
+
+
 def unfetched_links(spark, tables_dir):
     statuses, _ = _ingest(spark, tables_dir)
     return discovery.unfetched_links(_manifest(spark, tables_dir), statuses)
