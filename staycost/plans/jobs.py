@@ -376,7 +376,8 @@ def _ingest(spark, tables_dir) -> tuple[DataFrame, str]:
     """Run the archive ingest into a fresh run folder: (stored status table, folder of files)."""
     fetched = read_table(spark, tables_dir, ARCHIVES)
     run = new_run_dir(spark, "ingest_archives")
-    write_overwrite(archives.archive_statuses(fetched), f"{run}/status")
+    write_overwrite(archives.archive_checks(fetched), f"{run}/checks")
+    write_overwrite(archives.statuses_from_checks(spark.read.parquet(f"{run}/checks")), f"{run}/status")
     statuses = spark.read.parquet(f"{run}/status")
     files = f"{run}/files"
     written = archives.store_archives(fetched, statuses, files)
