@@ -77,7 +77,7 @@ def top_coverage_cities(table: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("state", "rank", "city", "bedrooms", "coverage_pct")
 
 
-def _affordability_sql(year: int = 2019) -> str:
+def _affordability_sql(year: int = 2019, nights: int = 1) -> str:
     city = (f"SELECT city_n AS city, bedrooms_n AS bedrooms, "
             f"{sql_text.half_up_div('sum(tenths)', '10 * count(*)')} AS a, "
             "first(state ORDER BY source_file, raw_city NULLS FIRST, raw_bedrooms NULLS FIRST) AS state "
@@ -89,10 +89,22 @@ def _affordability_sql(year: int = 2019) -> str:
     return ("SELECT DISTINCT state, bedrooms, city, CAST(a AS DOUBLE) AS average, "
             "CAST(h AS DOUBLE) / 10 AS house_average, CAST(tt AS DOUBLE) / 10 AS tax, "
             "CAST(mt AS DOUBLE) / 10 AS monthly_mortgage, "
-            f"CAST(CASE WHEN mt <> 0 THEN {sql_text.half_up_div('10000 * a', 'mt')} END AS DOUBLE) / 10 AS coverage_pct "
+            f"CAST(CASE WHEN mt <> 0 THEN {sql_text.half_up_div(f'{10000 * nights} * a', 'mt')} END AS DOUBLE) / 10 "
+            "AS coverage_pct "
             f"FROM ({costed}) AS m")
 
 
 # Reference SQL (DuckDB, over the input tables as views): the affordability table on scaled
 # integers (tenths of a dollar), with the fixed 3.3% rate and 30% down (0.7 × 1.033 = 0.7231).
 AFFORDABILITY_SQL = _affordability_sql()
+AFFORDABILITY_NIGHTS_SQL = _affordability_sql(nights=30)
+AFFORDABILITY_LOOKUP_SQL = (
+    "SELECT average, monthly_mortgage, coverage_pct FROM (" + AFFORDABILITY_SQL + ") AS t "
+    "WHERE state = 'CA' AND city = 'Lakemont' AND bedrooms = 2")
+STATE_OPTIONS_SQL = "SELECT DISTINCT state FROM (" + AFFORDABILITY_SQL + ") AS t"
+BEDROOM_OPTIONS_SQL = "SELECT DISTINCT bedrooms FROM (" + AFFORDABILITY_SQL + ") AS t"
+CITY_OPTIONS_SQL = "SELECT DISTINCT city FROM (" + AFFORDABILITY_SQL + ") AS t WHERE state = 'CA'"
+TOP_COVERAGE_CITIES_SQL = (
+    "SELECT state, rank, city, bedrooms, coverage_pct FROM (SELECT state, city, bedrooms, coverage_pct, "
+    "CAST(row_number() OVER (PARTITION BY state ORDER BY coverage_pct DESC, city, bedrooms, monthly_mortgage) "
+    "AS INTEGER) AS rank FROM (" + AFFORDABILITY_SQL + ") AS t WHERE coverage_pct IS NOT NULL) AS r WHERE rank <= 3")

@@ -100,3 +100,25 @@ HOME_VALUE_ROW_MEANS_SQL = (
 STATE_HOME_VALUES_SQL = (
     "SELECT source_file, state, bedrooms, CAST(tenths AS DOUBLE) / 10 AS house_average "
     f"FROM ({sql_text.state_value_tenths(YEAR)}) AS s")
+
+STATE_HOME_VALUES_SKIP_NULLS_SQL = (
+    "SELECT source_file, state, bedrooms, CAST(tenths AS DOUBLE) / 10 AS house_average "
+    f"FROM ({sql_text.state_value_tenths(YEAR, skip_nulls=True)}) AS s")
+
+_MONTHS = [f"m_{y}_{m:02d}" for y in (2018, 2019, 2020) for m in range(1, 13)]
+
+HOME_VALUES_LONG_SQL = (
+    "SELECT source_file, RegionID, State, "
+    "TRY_CAST(split_part(split_part(source_file, '_', 3), '.', 1) AS INTEGER) AS bedrooms, month, "
+    f"CAST(TRY_CAST({sql_text.trim_ws('text')} AS DECIMAL(24,6)) AS DOUBLE) AS value FROM ("
+    f"SELECT DISTINCT ON (source_file, RegionID) source_file, RegionID, State, {', '.join(_MONTHS)} "
+    f"FROM home_value_rows) AS d UNPIVOT (text FOR month IN ({', '.join(_MONTHS)})) AS u "
+    f"WHERE TRY_CAST({sql_text.trim_ws('text')} AS DECIMAL(24,6)) IS NOT NULL")
+
+HOME_VALUE_GAPS_SQL = (
+    "SELECT DISTINCT source_file, RegionID, missing, first_month FROM ("
+    "SELECT source_file, RegionID, "
+    + " + ".join(f"CAST(TRY_CAST({sql_text.trim_ws(m)} AS DECIMAL(24,6)) IS NULL AS INTEGER)" for m in _MONTHS)
+    + " AS missing, coalesce("
+    + ", ".join(f"CASE WHEN TRY_CAST({sql_text.trim_ws(m)} AS DECIMAL(24,6)) IS NOT NULL THEN '{m}' END" for m in _MONTHS)
+    + ") AS first_month FROM home_value_rows) AS g WHERE missing > 0")

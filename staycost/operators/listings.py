@@ -184,11 +184,32 @@ SNAPSHOT_RATES_STRIP_COMMAS_SQL = (
     "SELECT source_file, city, bedrooms, CAST(tenths AS DOUBLE) / 10 AS average, state, month "
     f"FROM ({sql_text.snapshot_tenths(YEAR, strip_commas=True)}) AS s")
 
-CITY_RATES_SQL = (
+CITY_RATES_SQL = sql_text.city_rates(YEAR)
+CITY_RATES_ALLOW_SPACES_SQL = sql_text.city_rates(YEAR, allow_spaces=True)
+CITY_RATES_DROP_NUMERIC_SQL = sql_text.city_rates(YEAR, drop_numeric=True)
+CITY_RATES_BY_STATE_SQL = sql_text.city_rates(YEAR, by_state=True)
+MONTHLY_CITY_RATES_SQL = sql_text.city_rates(YEAR, by_month=True)
+
+SNAPSHOT_RATES_ALL_YEARS_SQL = (
+    "SELECT source_file, city, bedrooms, CAST(tenths AS DOUBLE) / 10 AS average, state, year, month FROM ("
+    f"SELECT source_file, city, bedrooms, {sql_text.snap_year()} AS year, {sql_text.snap_month()} AS month, "
+    f"{sql_text.half_up_div(f'sum(CAST({sql_text.price_value()} * 100 AS HUGEINT))', f'10 * count({sql_text.price_value()})')} AS tenths, "
+    "first(state ORDER BY id) AS state FROM listing_snapshots "
+    f"WHERE {sql_text.snap_year()} IS NOT NULL AND {sql_text.snap_month()} IS NOT NULL "
+    f"GROUP BY ALL HAVING count({sql_text.price_value()}) > 0) AS s")
+
+CITY_RATES_LISTING_WEIGHTED_SQL = (
     "SELECT city_n AS city, bedrooms_n AS bedrooms, "
-    f"CAST({sql_text.half_up_div('sum(tenths)', '10 * count(*)')} AS DOUBLE) AS average, "
-    "first(state ORDER BY source_file, raw_city NULLS FIRST, raw_bedrooms NULLS FIRST) AS state "
-    f"FROM ({sql_text.city_tenths_rows(YEAR)}) AS r GROUP BY city_n, bedrooms_n")
+    f"CAST({sql_text.half_up_div('sum(cents)', '100 * count(*)')} AS DOUBLE) AS average, "
+    "first(state ORDER BY source_file, id) AS state FROM ("
+    f"SELECT {sql_text.initcap('ltrim(city, chr(32))')} AS city_n, {sql_text.bedrooms_int()} AS bedrooms_n, "
+    f"CAST({sql_text.price_value()} * 100 AS HUGEINT) AS cents, state, source_file, id "
+    f"FROM ({sql_text.clean_listings(YEAR)}) AS c WHERE {sql_text.kept_city()} AND {sql_text.price_value()} IS NOT NULL"
+    ") AS r GROUP BY city_n, bedrooms_n")
+
+CLEAN_LISTINGS_DROP_BLANK_PRICE_SQL = (
+    f"SELECT * FROM ({sql_text.clean_listings(YEAR)}) AS c "
+    r"WHERE price IS NULL OR regexp_matches(price, '\S')")
 
 NORMALIZED_CITY_MAP_SQL = (
     f"SELECT raw_city, {sql_text.initcap('ltrim(raw_city, chr(32))')} AS city, "

@@ -168,3 +168,13 @@ MARKET_MONTH_COUNTS_SQL = (
     f"count(DISTINCT source_file) AS files, count(*) AS rows, count(DISTINCT id) AS listings, "
     f"count({_PV}) AS priced FROM listing_snapshots "
     f"WHERE {sql_text.snap_year()} IS NOT NULL AND {sql_text.snap_month()} IS NOT NULL GROUP BY 1, 2, 3")
+
+LISTING_LIFECYCLE_SQL = (
+    "SELECT id, first(market ORDER BY d, market) AS market, min(d) AS first_seen, max(d) AS last_seen, "
+    "count(DISTINCT source_file) AS snapshots, count(DISTINCT market) AS markets FROM ("
+    f"SELECT id, source_file, {sql_text.snap_market()} AS market, {sql_text.snap_date()} AS d "
+    "FROM listing_snapshots) AS r WHERE d IS NOT NULL GROUP BY id")
+
+DISTINCT_LISTINGS_APPROX_SQL = (
+    f"SELECT {sql_text.snap_market()} AS market, {sql_text.snap_year()} AS year, count(DISTINCT id) AS listings "
+    f"FROM listing_snapshots WHERE {sql_text.snap_year()} IS NOT NULL GROUP BY 1, 2")

@@ -76,3 +76,7 @@ MONTHLY_RATES_SQL = (
     f"SELECT substr(observation_date, 1, 7) AS year_month, "
     f"CAST(avg(TRY_CAST({_V15} AS DECIMAL(12,4))) AS DOUBLE) AS rate15, "
     f"CAST(avg(TRY_CAST({_V30} AS DECIMAL(12,4))) AS DOUBLE) AS rate30 FROM mortgage_rates GROUP BY 1")
+
+RATE_REVISIONS_SQL = (
+    f"SELECT observation_date, list_sort(list(DISTINCT {_V15})) AS values FROM mortgage_rates "
+    f"WHERE {_V15} IS NOT NULL GROUP BY observation_date HAVING count(DISTINCT {_V15}) > 1")

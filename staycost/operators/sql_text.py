@@ -71,23 +71,52 @@ def snapshot_tenths(year: int = 2019, strip_commas: bool = False) -> str:
             f"HAVING count({pv}) > 0")
 
 
-def city_tenths_rows(year: int = 2019) -> str:
-    city_n = initcap("ltrim(city, chr(32))")
-    return (f"SELECT {city_n} AS city_n, {bedrooms_int()} AS bedrooms_n, tenths, state, source_file, "
-            f"city AS raw_city, bedrooms AS raw_bedrooms FROM ({snapshot_tenths(year)}) AS s WHERE {kept_city()}")
+def city_spaced(raw: str = "city") -> str:
+    return f"regexp_replace(rtrim({initcap(f'ltrim({raw}, chr(32))')}, chr(32)), ' {{2,}}', ' ', 'g')"
 
 
-def row_mean_tenths(year: int = 2019) -> str:
+def kept_city_spaced(raw: str = "city") -> str:
+    seps = " AND ".join(f"NOT contains({raw}, '{s}')" for s in ["/", ",", "-", "*", "("])
+    return f"({raw} IS NOT NULL AND {seps} AND NOT regexp_matches({city_spaced(raw)}, '[^0-9A-Za-z ]'))"
+
+
+def city_tenths_rows(year: int = 2019, allow_spaces: bool = False, snapshots: str | None = None) -> str:
+    """Kept snapshot rows with the normalized city and whole bedrooms."""
+    city_n = city_spaced() if allow_spaces else initcap("ltrim(city, chr(32))")
+    kept = kept_city_spaced() if allow_spaces else kept_city()
+    return (f"SELECT {city_n} AS city_n, {bedrooms_int()} AS bedrooms_n, tenths, state, source_file, month, "
+            f"city AS raw_city, bedrooms AS raw_bedrooms FROM ({snapshots or snapshot_tenths(year)}) AS s "
+            f"WHERE {kept}")
+
+
+def city_rates(year: int = 2019, allow_spaces: bool = False, drop_numeric: bool = False,
+               by_state: bool = False, by_month: bool = False) -> str:
+    keys = ["city_n", "bedrooms_n"] + (["state"] if by_state else []) + (["month"] if by_month else [])
+    where = "WHERE NOT regexp_full_match(city_n, '[0-9]+')" if drop_numeric else ""
+    state = "state" if by_state else (
+        "first(state ORDER BY source_file, raw_city NULLS FIRST, raw_bedrooms NULLS FIRST) AS state")
+    month = "month, " if by_month else ""
+    return (f"SELECT city_n AS city, bedrooms_n AS bedrooms, {month}"
+            f"CAST({half_up_div('sum(tenths)', '10 * count(*)')} AS DOUBLE) AS average, {state} "
+            f"FROM ({city_tenths_rows(year, allow_spaces)}) AS r {where} GROUP BY {', '.join(keys)}")
+
+
+def row_mean_tenths(year: int = 2019, skip_nulls: bool = False) -> str:
     """Home-value rows with a metro and their yearly mean in tenths of a dollar."""
     cols = [f"m_{year}_{m:02d}" for m in range(1, 13)]
-    scaled = " + ".join(f"CAST(TRY_CAST({trim_ws(c)} AS DECIMAL(24,6)) * 1000000 AS HUGEINT)" for c in cols)
+    values = [f"CAST(TRY_CAST({trim_ws(c)} AS DECIMAL(24,6)) * 1000000 AS HUGEINT)" for c in cols]
+    if skip_nulls:
+        total = " + ".join(f"coalesce({v}, 0)" for v in values)
+        count = " + ".join(f"CAST({v} IS NOT NULL AS INTEGER)" for v in values)
+        mean = f"CASE WHEN ({count}) > 0 THEN {half_up_div(f'({total}) * 10', f'({count}) * 1000000')} END"
+    else:
+        mean = half_up_div(f"({' + '.join(values)}) * 10", str(len(cols) * 1000000))
     return (f"SELECT source_file, RegionID, State AS state, Metro AS city, "
             f"TRY_CAST(split_part(split_part(source_file, '_', 3), '.', 1) AS INTEGER) AS bedrooms, "
-            f"{half_up_div(f'({scaled}) * 10', str(len(cols) * 1000000))} AS tenths "
-            f"FROM home_value_rows WHERE Metro IS NOT NULL")
+            f"{mean} AS tenths FROM home_value_rows WHERE Metro IS NOT NULL")
 
 
-def state_value_tenths(year: int = 2019) -> str:
+def state_value_tenths(year: int = 2019, skip_nulls: bool = False) -> str:
     return (f"SELECT source_file, state, bedrooms, "
             f"CASE WHEN count(tenths) > 0 THEN {half_up_div('sum(tenths)', 'count(tenths)')} END AS tenths "
-            f"FROM ({row_mean_tenths(year)}) AS r GROUP BY source_file, state, bedrooms")
+            f"FROM ({row_mean_tenths(year, skip_nulls)}) AS r GROUP BY source_file, state, bedrooms")

@@ -32,6 +32,27 @@ CASES = {
     "affordability": (jobs.affordability, affordability.AFFORDABILITY_SQL),
     "room_type_mix": (jobs.room_type_mix, markets.ROOM_TYPE_MIX_SQL),
     "host_listing_counts": (jobs.host_listing_counts, markets.HOST_LISTING_COUNTS_SQL),
+    "clean_listings_drop_blank_price": (jobs.clean_listings_drop_blank_price, listings.CLEAN_LISTINGS_DROP_BLANK_PRICE_SQL),
+    "snapshot_rates_all_years": (jobs.snapshot_rates_all_years, listings.SNAPSHOT_RATES_ALL_YEARS_SQL),
+    "city_rates_allow_spaces": (jobs.city_rates_allow_spaces, listings.CITY_RATES_ALLOW_SPACES_SQL),
+    "city_rates_drop_numeric": (jobs.city_rates_drop_numeric, listings.CITY_RATES_DROP_NUMERIC_SQL),
+    "city_rates_by_state": (jobs.city_rates_by_state, listings.CITY_RATES_BY_STATE_SQL),
+    "monthly_city_rates": (jobs.monthly_city_rates, listings.MONTHLY_CITY_RATES_SQL),
+    "city_rates_listing_weighted": (jobs.city_rates_listing_weighted, listings.CITY_RATES_LISTING_WEIGHTED_SQL),
+    "city_rates_sorted": (jobs.city_rates_sorted, listings.CITY_RATES_SQL),
+    "state_home_values_skip_nulls": (jobs.state_home_values_skip_nulls, housing.STATE_HOME_VALUES_SKIP_NULLS_SQL),
+    "state_home_values_sorted": (jobs.state_home_values_sorted, housing.STATE_HOME_VALUES_SQL),
+    "home_values_long": (jobs.home_values_long, housing.HOME_VALUES_LONG_SQL),
+    "home_value_gaps": (jobs.home_value_gaps, housing.HOME_VALUE_GAPS_SQL),
+    "rate_revisions": (jobs.rate_revisions, rates.RATE_REVISIONS_SQL),
+    "listing_lifecycle": (jobs.listing_lifecycle, quality.LISTING_LIFECYCLE_SQL),
+    "distinct_listings_approx": (jobs.distinct_listings_approx, quality.DISTINCT_LISTINGS_APPROX_SQL),
+    "affordability_nights": (jobs.affordability_nights, affordability.AFFORDABILITY_NIGHTS_SQL),
+    "affordability_lookup": (jobs.affordability_lookup, affordability.AFFORDABILITY_LOOKUP_SQL),
+    "state_options": (jobs.state_options, affordability.STATE_OPTIONS_SQL),
+    "bedroom_options": (jobs.bedroom_options, affordability.BEDROOM_OPTIONS_SQL),
+    "city_options": (jobs.city_options, affordability.CITY_OPTIONS_SQL),
+    "top_coverage_cities": (jobs.top_coverage_cities, affordability.TOP_COVERAGE_CITIES_SQL),
 }
 
 
