@@ -77,7 +77,7 @@ def top_coverage_cities(table: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("state", "rank", "city", "bedrooms", "coverage_pct")
 
 
-def _affordability_sql(year: int = 2019, nights: int = 1) -> str:
+def _affordability_sql(year: int = 2019, nights: int = 1, grid: bool = False) -> str:
     city = (f"SELECT city_n AS city, bedrooms_n AS bedrooms, "
             f"{sql_text.half_up_div('sum(tenths)', '10 * count(*)')} AS a, "
             "first(state ORDER BY source_file, raw_city NULLS FIRST, raw_bedrooms NULLS FIRST) AS state "
@@ -85,6 +85,15 @@ def _affordability_sql(year: int = 2019, nights: int = 1) -> str:
     homes = f"SELECT state, bedrooms, tenths AS h FROM ({sql_text.state_value_tenths(year)}) AS s"
     taxed = (f"SELECT c.state, c.bedrooms, c.city, c.a, v.h, {sql_text.half_up_div('v.h', '600')} AS tt "
              f"FROM ({city}) AS c JOIN ({homes}) AS v ON c.state = v.state AND c.bedrooms = v.bedrooms")
+    if grid:
+        # Rates 2.0 to 8.0 in steps of 0.5, in tenths of a percent: factor (1000 + r10) / 1000.
+        rates = f"SELECT * FROM ({taxed}) AS t, (SELECT unnest(range(20, 85, 5)) AS r10) AS g"
+        costed = (f"SELECT *, {sql_text.half_up_div('h * 7 * (1000 + r10) + tt * 3600000', '3600000')} AS mt "
+                  f"FROM (SELECT DISTINCT * FROM ({rates}) AS x) AS t")
+        return ("SELECT state, bedrooms, city, CAST(r10 AS DOUBLE) / 10 AS rate_pct, "
+                "CAST(mt AS DOUBLE) / 10 AS monthly_mortgage, "
+                f"CAST(CASE WHEN mt <> 0 THEN {sql_text.half_up_div('10000 * a', 'mt')} END AS DOUBLE) / 10 "
+                f"AS coverage_pct FROM ({costed}) AS m")
     costed = f"SELECT *, {sql_text.half_up_div('h * 7231 + tt * 3600000', '3600000')} AS mt FROM ({taxed}) AS t"
     return ("SELECT DISTINCT state, bedrooms, city, CAST(a AS DOUBLE) AS average, "
             "CAST(h AS DOUBLE) / 10 AS house_average, CAST(tt AS DOUBLE) / 10 AS tax, "
@@ -108,3 +117,6 @@ TOP_COVERAGE_CITIES_SQL = (
     "SELECT state, rank, city, bedrooms, coverage_pct FROM (SELECT state, city, bedrooms, coverage_pct, "
     "CAST(row_number() OVER (PARTITION BY state ORDER BY coverage_pct DESC, city, bedrooms, monthly_mortgage) "
     "AS INTEGER) AS rank FROM (" + AFFORDABILITY_SQL + ") AS t WHERE coverage_pct IS NOT NULL) AS r WHERE rank <= 3")
+AFFORDABILITY_BY_YEAR_SQL = " UNION ALL ".join(
+    f"SELECT {y} AS year, * FROM ({_affordability_sql(y)}) AS t{y}" for y in (2018, 2019, 2020))
+RATE_SENSITIVITY_GRID_SQL = _affordability_sql(grid=True)
