@@ -90,7 +90,7 @@ def city_tenths_rows(year: int = 2019, allow_spaces: bool = False, snapshots: st
 
 
 def city_rates(year: int = 2019, allow_spaces: bool = False, drop_numeric: bool = False,
-               by_state: bool = False, by_month: bool = False) -> str:
+               by_state: bool = False, by_month: bool = False, strip_commas: bool = False) -> str:
     keys = ["city_n", "bedrooms_n"] + (["state"] if by_state else []) + (["month"] if by_month else [])
     where = "WHERE NOT regexp_full_match(city_n, '[0-9]+')" if drop_numeric else ""
     state = "state" if by_state else (
@@ -98,7 +98,8 @@ def city_rates(year: int = 2019, allow_spaces: bool = False, drop_numeric: bool
     month = "month, " if by_month else ""
     return (f"SELECT city_n AS city, bedrooms_n AS bedrooms, {month}"
             f"CAST({half_up_div('sum(tenths)', '10 * count(*)')} AS DOUBLE) AS average, {state} "
-            f"FROM ({city_tenths_rows(year, allow_spaces)}) AS r {where} GROUP BY {', '.join(keys)}")
+            f"FROM ({city_tenths_rows(year, allow_spaces, snapshot_tenths(year, strip_commas))}) AS r {where} "
+            f"GROUP BY {', '.join(keys)}")
 
 
 def row_mean_tenths(year: int = 2019, skip_nulls: bool = False) -> str:
