@@ -1,7 +1,7 @@
 """Ownership cost and rental coverage.
 
-Defaults describe the reference loan: 30% down, 3.3% interest, 30 years, 2% yearly property tax.
-The default ``simple_interest_payment`` charges the rate once over the loan's life, which is
+Defaults describe the loan of the published table: 30% down, 3.3% interest, 30 years, 2% yearly
+property tax. The default ``simple_interest_payment`` charges the rate once over the loan's life, which is
 what the published table reports; ``amortized_payment`` is the standard annuity formula.
 """
 
