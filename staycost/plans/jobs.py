@@ -73,18 +73,22 @@ def clean_listings_csv(spark, tables_dir):
 
 
 def clean_listings_drop_blank_price(spark, tables_dir):
+    """One year's cleaned listing rows, also dropping rows whose price text is empty or blank."""
     return listings.clean_listings(_listings(spark, tables_dir), YEAR, drop_blank_price=True)
 
 
 def parsed_prices(spark, tables_dir):
+    """Every listing row's price text with the money amount it holds (NULL when unreadable)."""
     return listings.parsed_prices(_listings(spark, tables_dir))
 
 
 def snapshot_catalog(spark, tables_dir):
+    """Every snapshot file with the market, year, month and date its name encodes, its rows and first landing."""
     return quality.snapshot_catalog(_listings(spark, tables_dir))
 
 
 def listing_quality_report(spark, tables_dir):
+    """Per snapshot file: rows, distinct listings, repeated rows and counts of blank or unreadable fields."""
     return quality.listing_quality_report(_listings(spark, tables_dir))
 
 
@@ -98,34 +102,42 @@ def quarantine_listing_rows(spark, tables_dir):
 
 
 def duplicate_listing_rows(spark, tables_dir):
+    """Listings that appear more than once in one snapshot file, with their number of copies."""
     return quality.duplicate_listing_rows(_listings(spark, tables_dir))
 
 
 def late_snapshot_files(spark, tables_dir):
+    """Snapshot files that landed more than seven days after their snapshot date."""
     return quality.late_snapshot_files(_listings(spark, tables_dir))
 
 
 def normalized_city_map(spark, tables_dir):
+    """Every raw city spelling, its normalized form and whether the rate jobs keep it."""
     return listings.normalized_city_map(_listings(spark, tables_dir))
 
 
 def listing_lifecycle(spark, tables_dir):
+    """Per listing: first market, first and last snapshot dates, snapshot files and markets."""
     return quality.listing_lifecycle(_listings(spark, tables_dir))
 
 
 def market_month_counts(spark, tables_dir):
+    """Per market and snapshot month: files, rows, distinct listings and priced rows."""
     return quality.market_month_counts(_listings(spark, tables_dir))
 
 
 def distinct_listings_approx(spark, tables_dir):
+    """Distinct listings per market and snapshot year."""
     return quality.distinct_listings_approx(_listings(spark, tables_dir))
 
 
 def room_type_mix(spark, tables_dir):
+    """Rows and share of rows per room type for each market and snapshot month."""
     return markets.room_type_mix(_listings(spark, tables_dir))
 
 
 def host_listing_counts(spark, tables_dir):
+    """Distinct listings per host for each market and snapshot month, with the host's share."""
     return markets.host_listing_counts(_listings(spark, tables_dir))
 
 
@@ -142,11 +154,13 @@ def snapshot_rates(spark, tables_dir):
 
 
 def snapshot_rates_all_years(spark, tables_dir):
+    """Snapshot rates of every year at once, with the snapshot year."""
     out = listings.snapshot_rates(_clean(spark, tables_dir, None), keep_year=True)
     return report(out).select("source_file", "city", "bedrooms", "average", "state", "year", "month")
 
 
 def snapshot_rates_strip_commas(spark, tables_dir):
+    """Snapshot rates that also read prices written with thousands commas."""
     return report(listings.snapshot_rates(_clean(spark, tables_dir), strip_commas=True))
 
 
@@ -160,36 +174,44 @@ def city_rates(spark, tables_dir):
 
 
 def city_rates_sorted(spark, tables_dir):
+    """City rates ordered by city (byte order), then bedrooms with NULL first."""
     return _city_rates(spark, tables_dir).orderBy(F.col("city").asc(), F.col("bedrooms").asc_nulls_first())
 
 
 def city_rates_allow_spaces(spark, tables_dir):
+    """City rates that keep multi-word city names."""
     return _city_rates(spark, tables_dir, allow_spaces=True)
 
 
 def city_rates_drop_numeric(spark, tables_dir):
+    """City rates without city names made only of digits."""
     return _city_rates(spark, tables_dir, drop_numeric=True)
 
 
 def city_rates_by_state(spark, tables_dir):
+    """City rates that keep same-named cities of different states apart."""
     return _city_rates(spark, tables_dir, by_state=True).select("city", "bedrooms", "average", "state")
 
 
 def monthly_city_rates(spark, tables_dir):
+    """City rates per snapshot month."""
     return _city_rates(spark, tables_dir, by_month=True)
 
 
 def city_rates_listing_weighted(spark, tables_dir):
+    """City rates where every priced listing row weighs the same."""
     return report(listings.city_rates_listing_weighted(_clean(spark, tables_dir)))
 
 
 def city_price_quantiles_approx(spark, tables_dir):
+    """Approximate median and 90th-percentile price per city and bedroom count."""
     return listings.city_price_quantiles(_clean(spark, tables_dir))
 
 
 # Home values -------------------------------------------------------------------------------
 
 def home_value_row_means(spark, tables_dir):
+    """The year's mean home value of every region row with a metro, with the file's bedroom count."""
     return report(housing.home_value_row_means(_homes(spark, tables_dir), YEAR))
 
 
@@ -204,22 +226,27 @@ def state_home_values(spark, tables_dir):
 
 
 def state_home_values_skip_nulls(spark, tables_dir):
+    """State home values where a region's mean uses the months it has."""
     return _state_values(spark, tables_dir, skip_nulls=True)
 
 
 def state_home_values_sorted(spark, tables_dir):
+    """State home values ordered by state (NULL first), then file."""
     return _state_values(spark, tables_dir).orderBy(F.col("state").asc_nulls_first(), F.col("source_file").asc())
 
 
 def home_values_preview(spark, tables_dir, n: int = 20):
+    """The first twenty state home values in state order."""
     return state_home_values_sorted(spark, tables_dir).limit(n)
 
 
 def home_values_long(spark, tables_dir):
+    """The wide home-value files as one row per region, file and readable month."""
     return housing.home_values_long(_homes(spark, tables_dir))
 
 
 def home_value_gaps(spark, tables_dir):
+    """Region series with missing or unreadable months: how many and the first readable month."""
     return housing.home_value_gaps(_homes(spark, tables_dir))
 
 
@@ -231,18 +258,22 @@ def annual_rate(spark, tables_dir):
 
 
 def annual_rates_by_year(spark, tables_dir):
+    """Mean 15-year rate and number of readable observations for every year."""
     return report(rates.annual_rates_by_year(_rates(spark, tables_dir)))
 
 
 def monthly_rates(spark, tables_dir):
+    """Monthly means of the 15- and 30-year rates."""
     return report(rates.monthly_rates(_rates(spark, tables_dir)))
 
 
 def rate_revisions(spark, tables_dir):
+    """Observation dates whose 15-year rate appears with more than one value."""
     return rates.rate_revisions(_rates(spark, tables_dir))
 
 
 def price_rate_elasticity(spark, tables_dir):
+    """Per market, the least-squares line of monthly mean price on the monthly mean 15-year rate."""
     return modeling.price_rate_elasticity(_listings(spark, tables_dir), _rates(spark, tables_dir))
 
 
@@ -264,14 +295,17 @@ def affordability(spark, tables_dir):
 
 
 def affordability_amortized(spark, tables_dir):
+    """Affordability with the payment of a fully amortized 30-year loan."""
     return _affordability(spark, tables_dir, "affordability_amortized", Options(amortized=True))
 
 
 def affordability_nights(spark, tables_dir, nights: int = 30):
+    """Affordability where coverage counts thirty rented nights a month."""
     return _affordability(spark, tables_dir, "affordability_nights", Options(nights=nights))
 
 
 def affordability_corrected(spark, tables_dir):
+    """Affordability with every correction switched on."""
     return _affordability(spark, tables_dir, "affordability_corrected", Options.corrected())
 
 
@@ -306,18 +340,22 @@ def affordability_by_year(spark, tables_dir, years=(2018, 2019, 2020)):
 
 
 def affordability_lookup(spark, tables_dir):
+    """The figures for Lakemont, CA with two bedrooms."""
     return aff.lookup(affordability(spark, tables_dir), LOOKUP_STATE, LOOKUP_CITY, LOOKUP_BEDROOMS)
 
 
 def state_options(spark, tables_dir):
+    """The states of the affordability table."""
     return aff.state_options(affordability(spark, tables_dir))
 
 
 def bedroom_options(spark, tables_dir):
+    """The bedroom counts of the affordability table."""
     return aff.bedroom_options(affordability(spark, tables_dir))
 
 
 def city_options(spark, tables_dir):
+    """The cities of California in the affordability table."""
     return aff.city_options(affordability(spark, tables_dir), LOOKUP_STATE)
 
 
@@ -330,32 +368,39 @@ def lookup_table_load(spark, tables_dir):
 
 
 def top_coverage_cities(spark, tables_dir):
+    """Per state, the three city and bedroom rows with the highest coverage."""
     return aff.top_coverage_cities(affordability(spark, tables_dir))
 
 
 def rate_sensitivity_grid(spark, tables_dir):
+    """Monthly cost and coverage of every affordability row at rates from 2% to 8%."""
     return report(loans.rate_sensitivity_grid(affordability(spark, tables_dir)))
 
 
 def rate_break_even(spark, tables_dir):
+    """Per affordability row, the rate at which thirty nights of rent pay an amortized loan plus tax."""
     return loans.rate_break_even(affordability(spark, tables_dir))
 
 
 def amortization_schedules(spark, tables_dir):
+    """The month-by-month schedule of the loan behind each affordability row."""
     return loans.amortization_schedules(affordability(spark, tables_dir), RATE_PCT)
 
 
 # Dataset discovery and archives ------------------------------------------------------------
 
 def extract_links(spark, tables_dir):
+    """Every anchor's link on every catalogue page."""
     return discovery.extract_links(_pages(spark, tables_dir))
 
 
 def parse_dataset_links(spark, tables_dir):
+    """Every link split into country, market, snapshot date and file by position."""
     return discovery.parse_dataset_links(discovery.extract_links(_pages(spark, tables_dir)))
 
 
 def valid_absolute_links(spark, tables_dir):
+    """The links that are well-formed absolute web addresses."""
     return discovery.valid_absolute_links(discovery.extract_links(_pages(spark, tables_dir)))
 
 
@@ -369,6 +414,7 @@ def dataset_manifest(spark, tables_dir):
 
 
 def colliding_snapshot_names(spark, tables_dir):
+    """Storage names that several different dataset links would share."""
     return discovery.colliding_snapshot_names(_manifest(spark, tables_dir))
 
 
