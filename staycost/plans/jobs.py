@@ -450,5 +450,6 @@ def stored_archive_files(spark, tables_dir):
 
 
 def unfetched_links(spark, tables_dir):
+    """Manifest links with no stored archive yet, with the pages carrying them and their last status."""
     statuses, _ = _ingest(spark, tables_dir)
     return discovery.unfetched_links(_manifest(spark, tables_dir), statuses)
