@@ -57,7 +57,8 @@ def clean_listings(spark, tables_dir):
     out = listings.clean_listings(_listings(spark, tables_dir), YEAR)
     path = f"{new_run_dir(spark, 'clean_listings')}/listings"
     write_partitions(out, path, ["source_file"])
-    return spark.read.parquet(path).select(*out.columns)
+    # The schema keeps source_file text even where a name would look like a number or date.
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
 def clean_listings_csv(spark, tables_dir):
