@@ -77,11 +77,12 @@ def top_coverage_cities(table: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("state", "rank", "city", "bedrooms", "coverage_pct")
 
 
-def _affordability_sql(year: int = 2019, nights: int = 1, grid: bool = False) -> str:
+def _affordability_sql(year: int = 2019, nights: int = 1, grid: bool = False, room_type: str | None = None) -> str:
+    rows = sql_text.city_tenths_rows(year, snapshots=sql_text.snapshot_tenths(year, room_type=room_type))
     city = (f"SELECT city_n AS city, bedrooms_n AS bedrooms, "
             f"{sql_text.half_up_div('sum(tenths)', '10 * count(*)')} AS a, "
             "first(state ORDER BY source_file, raw_city NULLS FIRST, raw_bedrooms NULLS FIRST) AS state "
-            f"FROM ({sql_text.city_tenths_rows(year)}) AS r GROUP BY city_n, bedrooms_n")
+            f"FROM ({rows}) AS r GROUP BY city_n, bedrooms_n")
     homes = f"SELECT state, bedrooms, tenths AS h FROM ({sql_text.state_value_tenths(year)}) AS s"
     taxed = (f"SELECT c.state, c.bedrooms, c.city, c.a, v.h, {sql_text.half_up_div('v.h', '600')} AS tt "
              f"FROM ({city}) AS c JOIN ({homes}) AS v ON c.state = v.state AND c.bedrooms = v.bedrooms")
@@ -120,3 +121,4 @@ TOP_COVERAGE_CITIES_SQL = (
 AFFORDABILITY_BY_YEAR_SQL = " UNION ALL ".join(
     f"SELECT {y} AS year, * FROM ({_affordability_sql(y)}) AS t{y}" for y in (2018, 2019, 2020))
 RATE_SENSITIVITY_GRID_SQL = _affordability_sql(grid=True)
+AFFORDABILITY_ENTIRE_HOMES_SQL = _affordability_sql(room_type="Entire home/apt")

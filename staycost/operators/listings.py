@@ -10,7 +10,7 @@ the rows sends only one partial row per key and task across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycost.operators import sql_text
@@ -124,6 +124,16 @@ def city_rates(snapshots: DataFrame, allow_spaces: bool = False, drop_numeric: b
     return grouped.select(*cols)
 
 
+def city_rate_changes(monthly: DataFrame) -> DataFrame:
+    """Month-over-month change of each city and bedroom rate: ``monthly`` is ``city_rates(...,
+    by_month=True)``; adds the previous month's average (the nearest earlier month with a rate)
+    and the change from it. A key has at most twelve months, so each window is small."""
+    w = Window.partitionBy("city", "bedrooms").orderBy("month")
+    previous = F.lag("average").over(w)
+    return monthly.select("city", "bedrooms", "month", "average", previous.alias("previous_average"),
+                          (F.col("average") - previous).alias("change"))
+
+
 def priced_city_rows(listings: DataFrame, allow_spaces: bool = False) -> DataFrame:
     """Cleaned rows with a price value, with city and bedrooms cleaned per row as the city rate
     job does; rows whose city the rate jobs drop are left out."""
@@ -215,3 +225,9 @@ NORMALIZED_CITY_MAP_SQL = (
     f"SELECT raw_city, {sql_text.initcap('ltrim(raw_city, chr(32))')} AS city, "
     f"coalesce({sql_text.kept_city('raw_city')}, false) AS kept "
     "FROM (SELECT DISTINCT city AS raw_city FROM listing_snapshots) AS d")
+
+CITY_RATE_CHANGES_SQL = (
+    "SELECT city, bedrooms, month, average, lag(average) OVER w AS previous_average, "
+    "average - lag(average) OVER w AS change "
+    f"FROM ({sql_text.city_rates(YEAR, by_month=True)}) AS m "
+    "WINDOW w AS (PARTITION BY city, bedrooms ORDER BY month)")

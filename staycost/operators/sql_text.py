@@ -54,20 +54,21 @@ def bedrooms_int(raw: str = "bedrooms") -> str:
     return f"CAST(round(TRY_CAST({trim_ws(raw)} AS DECIMAL(24,6)), 0) AS INTEGER)"
 
 
-def clean_listings(year: int = 2019) -> str:
+def clean_listings(year: int = 2019, room_type: str | None = None) -> str:
+    only = f" AND room_type = '{room_type}'" if room_type else ""
     return (f"SELECT source_file, id, neighbourhood, city, state, smart_location, bedrooms, price, "
             f"{snap_year()} AS year, {snap_month()} AS month FROM listing_snapshots "
-            f"WHERE {snap_year()} = {year} AND {snap_month()} IS NOT NULL")
+            f"WHERE {snap_year()} = {year} AND {snap_month()} IS NOT NULL{only}")
 
 
-def snapshot_tenths(year: int = 2019, strip_commas: bool = False) -> str:
+def snapshot_tenths(year: int = 2019, strip_commas: bool = False, room_type: str | None = None) -> str:
     """Snapshot groups with the mean price in tenths of a dollar (an integer)."""
     pv = price_value("price", strip_commas)
     cents = f"CAST({pv} * 100 AS HUGEINT)"
     return (f"SELECT source_file, city, bedrooms, month, "
             f"{half_up_div(f'sum({cents})', f'10 * count({pv})')} AS tenths, "
             f"first(state ORDER BY id) AS state "
-            f"FROM ({clean_listings(year)}) AS c GROUP BY source_file, city, bedrooms, month "
+            f"FROM ({clean_listings(year, room_type)}) AS c GROUP BY source_file, city, bedrooms, month "
             f"HAVING count({pv}) > 0")
 
 

@@ -199,6 +199,11 @@ def monthly_city_rates(spark, tables_dir):
     return _city_rates(spark, tables_dir, by_month=True)
 
 
+def city_rate_changes(spark, tables_dir):
+    """Each city and bedroom rate per snapshot month beside the previous month's, with the change."""
+    return listings.city_rate_changes(_city_rates(spark, tables_dir, by_month=True))
+
+
 def city_rates_listing_weighted(spark, tables_dir):
     """City rates where every priced listing row weighs the same."""
     return report(listings.city_rates_listing_weighted(_clean(spark, tables_dir)))
@@ -305,6 +310,11 @@ def affordability_nights(spark, tables_dir, nights: int = 30):
     return _affordability(spark, tables_dir, "affordability_nights", Options(nights=nights))
 
 
+def affordability_entire_homes(spark, tables_dir):
+    """Affordability from whole-home listings only, the rentals that compare with owning a home."""
+    return _affordability(spark, tables_dir, "affordability_entire_homes", Options(room_type="Entire home/apt"))
+
+
 def affordability_corrected(spark, tables_dir):
     """Affordability with every correction switched on."""
     return _affordability(spark, tables_dir, "affordability_corrected", Options.corrected())

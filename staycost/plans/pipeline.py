@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staycost.functions.finance import RATE_PCT
 from staycost.operators import report
@@ -26,7 +27,8 @@ YEAR = 2019
 class Options:
     """Switches of the pipeline. The defaults reproduce the published table; ``corrected``
     turns on every correction: comma prices read, same-named cities kept apart per state,
-    partial home-value series used and an amortized loan."""
+    partial home-value series used and an amortized loan. ``room_type`` keeps only listings of
+    that room type (such as ``Entire home/apt``), whose rates compare with owning a whole home."""
     year: int = YEAR
     rate_pct: object = RATE_PCT
     strip_commas: bool = False
@@ -34,6 +36,7 @@ class Options:
     skip_nulls: bool = False
     amortized: bool = False
     nights: int = 1
+    room_type: str | None = None
 
     @staticmethod
     def corrected(year: int = YEAR) -> "Options":
@@ -43,6 +46,8 @@ class Options:
 def build_affordability(spark: SparkSession, listings: DataFrame, wide_values: DataFrame, out_root: str,
                         options: Options = Options()) -> DataFrame:
     """Run the stages into ``out_root`` and return the stored affordability table."""
+    if options.room_type is not None:
+        listings = listings.where(F.col("room_type") == F.lit(options.room_type))
     snaps = snapshot_rates(clean_listings(listings, options.year), strip_commas=options.strip_commas)
     write_append(snaps, f"{out_root}/snapshot_rates")
     cities = city_rates(spark.read.parquet(f"{out_root}/snapshot_rates"), by_state=options.by_state)

@@ -53,6 +53,8 @@ CASES = {
     "bedroom_options": (jobs.bedroom_options, affordability.BEDROOM_OPTIONS_SQL),
     "city_options": (jobs.city_options, affordability.CITY_OPTIONS_SQL),
     "top_coverage_cities": (jobs.top_coverage_cities, affordability.TOP_COVERAGE_CITIES_SQL),
+    "city_rate_changes": (jobs.city_rate_changes, listings.CITY_RATE_CHANGES_SQL),
+    "affordability_entire_homes": (jobs.affordability_entire_homes, affordability.AFFORDABILITY_ENTIRE_HOMES_SQL),
     "affordability_by_year": (jobs.affordability_by_year, affordability.AFFORDABILITY_BY_YEAR_SQL),
     "rate_sensitivity_grid": (jobs.rate_sensitivity_grid, affordability.RATE_SENSITIVITY_GRID_SQL),
 }
