@@ -142,6 +142,11 @@ def host_listing_counts(spark, tables_dir):
     return markets.host_listing_counts(_listings(spark, tables_dir))
 
 
+def market_price_index(spark, tables_dir):
+    """Monthly nightly price index per market with the bedroom and room-type mix held fixed."""
+    return markets.market_price_index(_listings(spark, tables_dir))
+
+
 # Rates per snapshot and per city -----------------------------------------------------------
 
 def _clean(spark, tables_dir, year=YEAR):
