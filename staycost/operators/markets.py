@@ -65,22 +65,21 @@ HOST_LISTING_COUNTS_SQL = (
     f"WHERE {_VALID_SQL} GROUP BY ALL) AS c")
 
 
-def market_price_index(listings: DataFrame) -> DataFrame:
-    """Monthly nightly price index per market with the listing mix held fixed (base month = 100).
-
-    Listings are grouped into cells of whole bedroom count and room type. A market's base month
-    is its first snapshot month. For month m the index is ``100 × Σ w·p(m) ÷ Σ w·p(base)`` over
-    the cells priced in both months, ``p`` being a cell's mean price and ``w`` its row count in
-    the base month; the index is rounded to 4 places. Cell means, base weights and the sums are grouped aggregates joined on market
-    and cell, so no market's rows ever meet in one task.
-    """
+def market_price_cells(listings: DataFrame) -> DataFrame:
+    """Price total and row count per market, snapshot month (``YYYY-MM``), whole bedroom count
+    and room type, over the rows with a price value."""
     rows = _periods(listings, normalize_bedrooms("bedrooms").alias("bedrooms"),
                     F.coalesce(F.col("room_type"), F.lit("")).alias("room_type"),
                     parse_price("price").alias("p"))
     rows = rows.where(F.col("p").isNotNull()).withColumn(
         "year_month", F.format_string("%04d-%02d", "year", "month"))
-    cells = rows.groupBy("market", "year_month", "bedrooms", "room_type").agg(
+    return rows.groupBy("market", "year_month", "bedrooms", "room_type").agg(
         F.sum("p").alias("total"), F.count(F.lit(1)).alias("n"))
+
+
+def price_index_from_cells(cells: DataFrame) -> DataFrame:
+    """The mix-adjusted index from ``market_price_cells`` rows (see ``market_price_index``).
+    ``cells`` is read three times, so pass a stored table."""
     bases = cells.groupBy("market").agg(F.min("year_month").alias("year_month"))
     base_cells = cells.join(bases, ["market", "year_month"]).select(
         "market", "bedrooms", "room_type", F.col("n").alias("w"),
@@ -98,6 +97,19 @@ def market_price_index(listings: DataFrame) -> DataFrame:
     index = F.round(F.try_divide(F.col("now") * 100, F.col("then")), 4)
     return grouped.select("market", "year_month", "cells", index.cast("double").alias("price_index"))
 
+
+def market_price_index(listings: DataFrame) -> DataFrame:
+    """Monthly nightly price index per market with the listing mix held fixed (base month = 100).
+
+    Listings are grouped into cells of whole bedroom count and room type. A market's base month
+    is its first snapshot month. For month m the index is ``100 × Σ w·p(m) ÷ Σ w·p(base)`` over
+    the cells priced in both months, ``p`` being a cell's mean price and ``w`` its row count in
+    the base month; the index is rounded to 4 places. Cell means, base weights and the sums are
+    grouped aggregates joined on market and cell, so no market's rows ever meet in one task.
+    """
+    return price_index_from_cells(market_price_cells(listings))
+
+
 _CELL_ROWS_SQL = (
     f"SELECT {sql_text.snap_market()} AS market, "
     f"printf('%04d-%02d', {sql_text.snap_year()}, {sql_text.snap_month()}) AS year_month, "

@@ -144,7 +144,9 @@ def host_listing_counts(spark, tables_dir):
 
 def market_price_index(spark, tables_dir):
     """Monthly nightly price index per market with the bedroom and room-type mix held fixed."""
-    return markets.market_price_index(_listings(spark, tables_dir))
+    cells = _stored(spark, markets.market_price_cells(_listings(spark, tables_dir)), "market_price_cells",
+                    write_overwrite)
+    return markets.price_index_from_cells(cells)
 
 
 # Rates per snapshot and per city -----------------------------------------------------------
