@@ -95,9 +95,14 @@ def fit_price_model(features: DataFrame) -> PipelineModel:
     return price_model_pipeline().fit(features)
 
 
+def predict_prices(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Each ``price_features`` row with its predicted nightly price."""
+    scored = model.transform(features)
+    return scored.select("source_file", "id", "market", "room_type", "bedrooms", "accommodates", "price",
+                         F.expm1("prediction").alias("predicted_price"))
+
+
 def nightly_price_predictions(listings: DataFrame) -> DataFrame:
     """Train on every priced listing row and return each row's predicted nightly price."""
     features = price_features(listings)
-    scored = fit_price_model(features).transform(features)
-    return scored.select("source_file", "id", "market", "room_type", "bedrooms", "accommodates", "price",
-                         F.expm1("prediction").alias("predicted_price"))
+    return predict_prices(fit_price_model(features), features)

@@ -94,12 +94,19 @@ def listing_quality_report(spark, tables_dir):
 
 
 def quarantine_listing_rows(spark, tables_dir):
-    """Usable rows go to one table and failing rows, with their reason, to a quarantine table."""
+    """Usable rows go to one table and failing rows, with their reason, to a quarantine table.
+
+    One pass writes both: each task writes its rows into the ``outcome=usable`` or
+    ``outcome=quarantine`` folder, and each folder is a table of its own.
+    """
     tagged = quality.quarantine_reason(_listings(spark, tables_dir))
+    tagged = tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "usable").otherwise("quarantine"))
     run = new_run_dir(spark, "quarantine_listing_rows")
-    write_overwrite(tagged.where(F.col("reason").isNull()).drop("reason"), f"{run}/usable")
-    write_overwrite(tagged.where(F.col("reason").isNotNull()), f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/quarantine").select("source_file", "id", "reason")
+    tagged.write.mode("overwrite").partitionBy("outcome").parquet(f"{run}/rows")
+    # Reading the root with the schema and filtering on the partition column also covers a run
+    # in which no row failed and the quarantine folder was never made.
+    stored = spark.read.schema(tagged.schema).parquet(f"{run}/rows")
+    return stored.where(F.col("outcome") == "quarantine").select("source_file", "id", "reason")
 
 
 def duplicate_listing_rows(spark, tables_dir):
@@ -291,8 +298,13 @@ def price_rate_elasticity(spark, tables_dir):
 
 
 def nightly_price_model(spark, tables_dir):
-    """Predicted nightly price of every priced listing row from a model trained on all of them."""
-    return modeling.nightly_price_predictions(_listings(spark, tables_dir))
+    """Predicted nightly price of every priced listing row from a model trained on all of them.
+
+    The model's stages each pass over the features, so the features are stored once first.
+    """
+    features = _stored(spark, modeling.price_features(_listings(spark, tables_dir)), "price_features",
+                       write_overwrite)
+    return modeling.predict_prices(modeling.fit_price_model(features), features)
 
 
 # Affordability -----------------------------------------------------------------------------

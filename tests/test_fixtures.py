@@ -136,3 +136,15 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     write_partitions(df.where("source_file like 'b%'"), path, ["source_file"], fmt="csv", options=CSV_EXACT)
     back = read_csv_exact(spark, path, "a string, b string, c string, source_file string")
     assert sorted(back.select("source_file", "a", "b", "c").collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_quarantine_with_no_failing_rows(spark):
+    import os
+    import tempfile
+
+    from staycost.plans import jobs
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [("a_2019-01-01_listings.csv", 1, "Asheville", "2", "$10.00")]
+    spark.createDataFrame(rows, "source_file string, id long, city string, bedrooms string, price string") \
+        .write.parquet(os.path.join(folder, "listing_snapshots.parquet"))
+    assert jobs.quarantine_listing_rows(spark, folder).count() == 0
