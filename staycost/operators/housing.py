@@ -34,6 +34,27 @@ def month_columns(df: DataFrame) -> list[str]:
     return sorted(c for c in df.columns if MONTH_COLUMN.match(c))
 
 
+def _row_mean(wide: DataFrame, year: int, skip_nulls: bool):
+    months = year_columns(wide, year)
+    values = [read_number(F.col(f"`{c}`"), NUMBER) for c in months]
+    if skip_nulls:
+        total = reduce(lambda a, b: a + b, [F.coalesce(v, F.lit(0).cast(NUMBER)) for v in values])
+        count = reduce(lambda a, b: a + b, [v.isNotNull().cast("int") for v in values])
+        return mean_half_up(total, count, 1)
+    return mean_half_up(reduce(lambda a, b: a + b, values), F.lit(len(months)), 1)
+
+
+def home_value_row_means_by_year(wide: DataFrame, years, skip_nulls: bool = False) -> DataFrame:
+    """``home_value_row_means`` for several years from one pass over the wide rows, with a
+    ``year`` column: each row's yearly means are computed side by side and then exploded."""
+    means = F.array(*[F.struct(F.lit(y).alias("year"), _row_mean(wide, y, skip_nulls).alias("house_average"))
+                      for y in years])
+    rows = wide.where(F.col("Metro").isNotNull()).select(
+        "source_file", "RegionID", F.col("State").alias("state"), F.col("Metro").alias("city"),
+        home_value_bedrooms("source_file").alias("bedrooms"), F.explode(means).alias("m"))
+    return rows.select("m.year", "source_file", "RegionID", "state", "city", "bedrooms", "m.house_average")
+
+
 def home_value_row_means(wide: DataFrame, year: int = YEAR, skip_nulls: bool = False) -> DataFrame:
     """Yearly mean value of every region row with a metro area, tagged with the file's bedrooms.
 
@@ -41,15 +62,7 @@ def home_value_row_means(wide: DataFrame, year: int = YEAR, skip_nulls: bool = F
     columns, so one missing or unreadable month makes it NULL. With ``skip_nulls`` it is the mean
     of the readable months, NULL only when none is readable. Rounded half up to 1 place.
     """
-    months = year_columns(wide, year)
-    values = [read_number(F.col(f"`{c}`"), NUMBER) for c in months]
-    if skip_nulls:
-        total = reduce(lambda a, b: a + b, [F.coalesce(v, F.lit(0).cast(NUMBER)) for v in values])
-        count = reduce(lambda a, b: a + b, [v.isNotNull().cast("int") for v in values])
-        mean = mean_half_up(total, count, 1)
-    else:
-        total = reduce(lambda a, b: a + b, values)
-        mean = mean_half_up(total, F.lit(len(months)), 1)
+    mean = _row_mean(wide, year, skip_nulls)
     return wide.where(F.col("Metro").isNotNull()).select(
         "source_file", "RegionID", F.col("State").alias("state"), F.col("Metro").alias("city"),
         home_value_bedrooms("source_file").alias("bedrooms"), mean.alias("house_average"),
@@ -57,11 +70,13 @@ def home_value_row_means(wide: DataFrame, year: int = YEAR, skip_nulls: bool = F
 
 
 def state_home_values(row_means: DataFrame) -> DataFrame:
-    """Mean of the non-NULL row means per file and state, rounded half up to 1 place; a group
-    whose row means are all NULL stays with a NULL value."""
-    grouped = row_means.groupBy("source_file", "state", "bedrooms").agg(
+    """Mean of the non-NULL row means per file and state (and year, when the row means carry
+    one), rounded half up to 1 place; a group whose row means are all NULL stays with a NULL
+    value."""
+    year = ["year"] if "year" in row_means.columns else []
+    grouped = row_means.groupBy(*year, "source_file", "state", "bedrooms").agg(
         F.sum("house_average").alias("total"), F.count("house_average").alias("n"))
-    return grouped.select("source_file", "state", "bedrooms",
+    return grouped.select(*year, "source_file", "state", "bedrooms",
                           mean_half_up(F.col("total"), F.col("n"), 1).alias("house_average"))
 
 

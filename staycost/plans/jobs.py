@@ -356,11 +356,7 @@ def affordability_by_year(spark, tables_dir, years=(2018, 2019, 2020)):
     rows = rows.where(F.col("year").isin(list(years)))
     snaps = listings.snapshot_rates(rows, keep_year=True)
     cities = listings.city_rates(snaps, by_year=True)
-    wide = _homes(spark, tables_dir)
-    homes = None
-    for y in years:
-        part = housing.state_home_values(housing.home_value_row_means(wide, y)).withColumn("year", F.lit(y))
-        homes = part if homes is None else homes.unionByName(part)
+    homes = housing.state_home_values(housing.home_value_row_means_by_year(_homes(spark, tables_dir), years))
     run = new_run_dir(spark, "affordability_by_year")
     write_overwrite(cities, f"{run}/city_rates")
     write_overwrite(homes, f"{run}/state_home_values")
