@@ -44,3 +44,14 @@ def test_partition_overwrite_keeps_other_partitions(spark):
     back = spark.read.schema("id long, part string").parquet(path)
     counts = {r.part: r["count"] for r in back.groupBy("part").count().collect()}
     assert counts == {"0": 5, "1": 2}
+
+
+def test_command_line_runner_stores_a_job_result(spark, small_dir):
+    from staycost.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "annual_rate")
+    main(["annual_rate", small_dir, out])
+    assert spark.read.parquet(out).columns == ["avg_rate"]
+    with pytest.raises(AnalysisException):
+        main(["annual_rate", small_dir, out])          # the default mode refuses to overwrite
+    main(["annual_rate", small_dir, out, "--mode", "append"])
+    assert spark.read.parquet(out).count() == 2
