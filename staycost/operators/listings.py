@@ -25,7 +25,13 @@ ANALYSIS_COLUMNS = ["id", "neighbourhood", "city", "state", "smart_location", "b
 
 
 def stamp_period(df: DataFrame) -> DataFrame:
-    """Add integer ``year`` and ``month`` parsed from ``source_file`` (NULL when not integers)."""
+    """Add integer ``year`` and ``month`` parsed from ``source_file`` (NULL when not integers).
+
+    A table that already carries them (stored cleaned listings, partitioned by year and month)
+    keeps its own, so a filter on the year prunes whole partitions of the stored table.
+    """
+    if "year" in df.columns and "month" in df.columns:
+        return df
     return df.withColumns({"year": snapshot_year("source_file"), "month": snapshot_month("source_file")})
 
 
@@ -36,7 +42,8 @@ def clean_listings(listings: DataFrame, year: int | None = YEAR, drop_blank_pric
     ``year=None`` keeps every file whose name gives an integer year and month.
     ``drop_blank_price`` also drops rows whose price is empty or white space (NULL stays).
     """
-    out = stamp_period(listings.select("source_file", *ANALYSIS_COLUMNS))
+    stamped = [c for c in ("year", "month") if c in listings.columns]
+    out = stamp_period(listings.select("source_file", *ANALYSIS_COLUMNS, *stamped))
     cond = F.col("year").isNotNull() & F.col("month").isNotNull()
     if year is not None:
         cond = cond & (F.col("year") == F.lit(year))

@@ -51,12 +51,17 @@ def _stored(spark: SparkSession, df: DataFrame, job: str, save) -> DataFrame:
 
 # Listing cleaning and quality ---------------------------------------------------------------
 
+# Stored cleaned listings are partitioned by snapshot year, month and file: a rerun replaces one
+# file's rows, and jobs reading the stored table for one year read only that year's folders.
+CLEAN_PARTITIONS = ["year", "month", "source_file"]
+
+
 def clean_listings(spark, tables_dir):
     """One year's listing rows with the analysis columns, stored per snapshot file (a rerun
     replaces that file's rows)."""
     out = listings.clean_listings(_listings(spark, tables_dir), YEAR)
     path = f"{new_run_dir(spark, 'clean_listings')}/listings"
-    write_partitions(out, path, ["source_file"])
+    write_partitions(out, path, CLEAN_PARTITIONS)
     # The schema keeps source_file text even where a name would look like a number or date.
     return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
@@ -67,9 +72,10 @@ def clean_listings_csv(spark, tables_dir):
     trailing spaces, quotes, commas and line breaks inside fields, and NULL apart from ''."""
     out = listings.clean_listings(_listings(spark, tables_dir), YEAR)
     path = f"{new_run_dir(spark, 'clean_listings_csv')}/listings"
-    write_partitions(out, path, ["source_file"], fmt="csv", options=CSV_EXACT)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in out.schema.fields if f.name != "source_file")
-    back = read_csv_exact(spark, path, f"{schema}, source_file string")
+    write_partitions(out, path, CLEAN_PARTITIONS, fmt="csv", options=CSV_EXACT)
+    data = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in out.schema.fields
+                     if f.name not in CLEAN_PARTITIONS)
+    back = read_csv_exact(spark, path, f"{data}, year int, month int, source_file string")
     return back.select(*out.columns)
 
 

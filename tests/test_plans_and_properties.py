@@ -80,3 +80,16 @@ def test_city_normalization_properties(spark):
         assert not r.kept or r.acceptable             # the character check implies the separator check
         if r.raw is None:
             assert r.kept is False
+
+
+def test_stored_cleaned_listings_prune_by_year(spark, small_dir):
+    import tempfile
+
+    from staycost.sources.storage import write_partitions
+    listings = read_table(spark, small_dir, "listing_snapshots")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/clean"
+    write_partitions(clean_listings(listings, year=None), path, ["year", "month", "source_file"])
+    stored = spark.read.parquet(path)
+    from_store = snapshot_rates(clean_listings(stored, 2019))
+    assert "PartitionFilters: [isnotnull(year" in _plan(from_store) and "(year#" in _plan(from_store)
+    assert normalized(from_store.collect()) == normalized(snapshot_rates(clean_listings(listings, 2019)).collect())
