@@ -38,14 +38,15 @@ def _run(writer) -> StreamingQuery:
 
 def clean_listings_stream(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str,
                           checkpoint_dir: str, year: int = YEAR) -> StreamingQuery:
-    """Clean every landed file into ``out_dir`` (Parquet, partitioned by snapshot file).
+    """Clean every landed file into ``out_dir`` (Parquet, partitioned by snapshot year, month and
+    file, as the stored cleaned listings are).
 
     The file sink commits each batch in its log, so readers of ``out_dir`` see every input row
     exactly once, however late its file landed. Runs until the landed files are processed.
     """
     cleaned = clean_listings(landed_files(spark, landing_dir, schema), year)
     writer = (cleaned.writeStream.format("parquet").option("path", out_dir)
-              .option("checkpointLocation", checkpoint_dir).partitionBy("source_file"))
+              .option("checkpointLocation", checkpoint_dir).partitionBy("year", "month", "source_file"))
     return _run(writer)
 
 
