@@ -167,3 +167,17 @@ def affordability_incremental_stream(spark: SparkSession, landing_dir: str, sche
         report(table).write.mode("overwrite").parquet(f"{work_dir}/affordability")
 
     return city_rates_upsert_stream(spark, landing_dir, schema, city_dir, checkpoint_dir, year, on_batch=refresh)
+
+
+def compact_snapshot_rates(spark: SparkSession, out_dir: str, target_dir: str,
+                           rows_per_file: int = 5_000_000) -> DataFrame:
+    """Write everything a snapshot-rate stream has produced, one folder per batch, into one
+    table at ``target_dir`` (replaced), in files of at most ``rows_per_file`` rows, and return it.
+
+    The stream keeps writing its own folders; compaction is a separate run that readers can be
+    pointed at, so the many small batch folders of a long-running stream need not be listed.
+    """
+    rates = spark.read.parquet(out_dir).drop("batch_id")
+    (rates.hint("rebalance").write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+     .parquet(target_dir))
+    return report(spark.read.parquet(target_dir))

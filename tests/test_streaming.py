@@ -64,3 +64,19 @@ def test_stop_and_restart(spark):
     expected = report(city_rates(snapshot_rates(clean_listings(_all_rows(spark))))).collect()
     got = report(read_city_rates(spark, os.path.join(run, "cities"))).collect()
     assert normalized(got) == normalized(expected)
+
+
+def test_compacted_snapshot_rates_equal_the_batches(spark):
+    from staycost.streaming.listing_stream import (
+        compact_snapshot_rates, read_snapshot_rates, snapshot_rates_stream,
+    )
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, schema = os.path.join(run, "landing"), spark.createDataFrame([], SCHEMA).schema
+    for rows in FILES:
+        _land(spark, landing, rows)
+        snapshot_rates_stream(spark, landing, schema, os.path.join(run, "rates"), os.path.join(run, "ck"))
+    compacted = compact_snapshot_rates(spark, os.path.join(run, "rates"), os.path.join(run, "compact"))
+    expected = report(snapshot_rates(clean_listings(_all_rows(spark)))).collect()
+    assert normalized(compacted.select(*expected[0].__fields__).collect()) == normalized(expected)
+    assert normalized(read_snapshot_rates(spark, os.path.join(run, "rates")).collect()) == \
+        normalized(compacted.collect())
