@@ -68,7 +68,7 @@ def branch_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
                         "total", F.lit(1).cast("long").alias("steps"))
     levels = [StoredTable(jump, "reply-jumps")]
     messages_left, waiting = levels[0].read().count(), 1
-    while waiting and 2 ** (len(levels) - 1) <= messages_left:
+    while waiting and 2 ** (len(levels) - 1) <= messages_left:  # more steps than that: only circles are left
         lower = levels[-1].read()
         above = lower.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("_up"),
                              F.col("total").alias("_total"), F.col("steps").alias("_steps"))
@@ -85,8 +85,11 @@ def branch_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     path = leaves.select("tree_id", "branch", "message_id", (F.col("steps") - 1).alias("depth"))
     for level in range(len(levels) - 1, -1, -1):  # each step doubles the part of the path that is known
         hop = levels[level].read().where("up IS NOT NULL").select("tree_id", "message_id", "up")
-        path = path.unionByName(path.join(hop, ["tree_id", "message_id"]).select(
-            "tree_id", "branch", F.col("up").alias("message_id"), (F.col("depth") - 2 ** level).alias("depth")))
+        found = F.explode(F.array(
+            F.struct("message_id", "depth"),
+            F.struct(F.col("up").alias("message_id"), (F.col("depth") - 2 ** level).alias("depth"))))
+        path = (path.join(hop, ["tree_id", "message_id"], "left").select("tree_id", "branch", found.alias("_at"))
+                .select("tree_id", "branch", "_at.*").where("message_id IS NOT NULL"))
     return path
 
 

@@ -37,8 +37,10 @@ class DigestIndex:
         """
         batch = (digests(documents, id_column, text_column)
                  .groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("copies")))
-        known = self._spark.table(self._table).select("digest").hint("merge")
-        (batch.join(known, "digest", "left_anti").select("digest", "keep_id", "copies")
+        known = self._spark.table(self._table).select(F.col("digest").alias("known")).hint("merge")
+        # The count in the condition keeps the join above the aggregation, which shrinks frequent texts first.
+        new = (F.col("digest") == F.col("known")) & (F.col("copies") > 0)
+        (batch.join(known, new, "left_anti").select("digest", "keep_id", "copies")
          .repartition(self._buckets, "digest").write.insertInto(self._table))
 
     def entries(self) -> DataFrame:

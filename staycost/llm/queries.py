@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycost.llm import bpe, chat, digest_index, packing, shards
+from staycost.llm import bpe, cap_filters, chat, digest_index, packing, shards, shingle_join
 from staycost.sources.tables import read_table
 
 SHARDS = 8
@@ -57,3 +57,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shards.shuffle_into_shards(documents, SHARDS).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate vectors of each label: links, components and which vector stays."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return cap_filters.similar_vectors(vectors, "vec_id", "embedding", "label")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents whose sets of three-word shingles are at least 90 % similar."""
+    return shingle_join.similar_documents(read_table(spark, tables_dir, "documents"), width=3, percent=90)
