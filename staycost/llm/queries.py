@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycost.llm import bpe, cap_filters, chat, digest_index, packing, shards, shingle_join
+from staycost.llm import (
+    bpe, cap_filters, chat, digest_index, line_runs, packing, passages, shards, shingle_join, toxicity,
+)
 from staycost.sources.tables import read_table
 
 SHARDS = 8
@@ -68,3 +70,33 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose sets of three-word shingles are at least 90 % similar."""
     return shingle_join.similar_documents(read_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+#: One labelled document in this many is held out of training.
+HOLD_OUT = 5
+
+
+def _held_out(doc_id: str) -> Column:
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % HOLD_OUT == 0
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from labels of documents that are not held out."""
+    documents = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    labels = read_table(spark, tables_dir, "labels", ["doc_id", "toxic"])
+    detector = toxicity.train(labels.where(~_held_out("doc_id")), documents)
+    scored = documents.select("doc_id", _held_out("doc_id").alias("held_out"),
+                              toxicity.toxicity(F.col("text"), detector).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_without_repeated_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of three or more lines that an earlier one has."""
+    return line_runs.delete_repeated_runs(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, and how many stand in 13 words in a row of an earlier document."""
+    cut = passages.cut_repeated_passages(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -28,7 +28,7 @@ from staycost.llm.words import split_words, window_hashes
 #: Counters of the frequency sketch, and how many of them a row carries.
 COUNTERS, PART = 1 << 20, 1 << 12
 #: Bits of a parity bitmap for each shingle of its set, at least.
-BITS_PER_SHINGLE = 8
+BITS_PER_SHINGLE = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -195,19 +195,23 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     sets = described.read()
     copies = sets.where("size > 0").groupBy("signature").agg(F.min("id").alias("id"))
     # One document stands for all with its set; its group is that of its prefix and size.
-    single = (sets.where("size > 0").join(copies.select(F.col("id").alias("_id")), F.col("id") == F.col("_id"), "left_semi")
-              .dropDuplicates(["id"]).withColumn("group", F.xxhash64("prefix", "size")))
-    singles = StoredTable(single.select("id", "size", "group", "prefix", "bitmap"), "shingle-singles")
-    members = singles.read()
-    groups = members.groupBy("group").agg(F.first("prefix").alias("prefix"), F.count("*").alias("n"))
-    shingles = groups.select("group", "n", F.explode("prefix").alias("key"))
-    shared = shingles.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key")
+    grouped = StoredTable(sets.where("size > 0").select("id", F.xxhash64("prefix", "size").alias("group"))
+                          .join(copies.select("id"), "id", "left_semi").distinct(), "shingle-groups")
+    members = grouped.read()
+    groups = members.groupBy("group").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    shingles = groups.join(sets.select("id", "prefix"), "id").select("group", "n", F.explode("prefix").alias("key"))
+    # Of the shingles that the same groups share, one is enough.
+    shared = (shingles.groupBy("key").agg(F.sum("n").alias("n"), F.bit_xor("group").alias("which"),
+                                          F.bit_xor(F.xxhash64("group")).alias("check")).where("n > 1")
+              .groupBy("n", "which", "check").agg(F.min("key").alias("key")).select("key"))
     meeting = StoredTable(shingles.select("group", "key").join(shared, "key"), "shingle-keys")
-    keys = meeting.read().join(members.select("id", "group"), "group").select("id", "key")
-    pairs = StoredTable(compare_by_key(keys, members.select("id", "size", "bitmap"), partial(likely_links, percent=percent),
+    keys = meeting.read().join(members, "group").select("id", "key")
+    pairs = StoredTable(compare_by_key(keys, sets.select("id", "size", "bitmap"), partial(likely_links, percent=percent),
                                        "low long, high long").distinct(), "shingle-pairs")
     links = _confirm(pairs.read(), texts, width, percent)
     components = connected_components(links).withColumnRenamed("node", "_id")
+    for table in (grouped, meeting, pairs):
+        table.drop()
     found = copies.join(components, F.col("id") == F.col("_id"), "left").select(
         F.col("signature").alias("_signature"), F.coalesce("component", "id").alias("_component"))
     return sets.join(found, F.col("signature") == F.col("_signature"), "left").select(
