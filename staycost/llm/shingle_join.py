@@ -26,9 +26,9 @@ from staycost.llm.stored import StoredTable
 from staycost.llm.words import split_words, window_hashes
 
 #: Counters of the frequency sketch, and how many of them a row carries.
-COUNTERS, PART = 1 << 20, 1 << 12
-#: Bits of a parity bitmap for each shingle of its set, at least.
-BITS_PER_SHINGLE = 4
+COUNTERS, PART = 1 << 22, 1 << 14
+#: Bits of the smallest parity bitmap; a larger set has a bit for each shingle at least.
+LEAST_BITS = 2048
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -44,7 +44,7 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     """In how many texts the shingles that fall on each counter occur; its size is fixed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
+        total = np.zeros(COUNTERS, dtype=np.int32)
         for batch in batches:
             for shingles in shingle_sets(batch.column(0), width):
                 np.add.at(total, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
@@ -54,14 +54,15 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
             names=["part", "counts"])
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(counts, dtype=np.int64) for counts in group["counts"])
+        total = sum(np.frombuffer(counts, dtype=np.int32).astype(np.int64) for counts in group["counts"])
+        total = np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)
         return pd.DataFrame({"part": group["part"][:1], "counts": [total.tobytes()]})
 
     kind = "part int, counts binary"
     parts = texts.mapInArrow(count, kind).groupBy("part").applyInPandas(add, kind).toPandas()
-    out = np.zeros((COUNTERS // PART, PART), dtype=np.int64)
+    out = np.zeros((COUNTERS // PART, PART), dtype=np.int32)
     for part, counts in zip(parts["part"], parts["counts"]):
-        out[part] = np.frombuffer(counts, dtype=np.int64)
+        out[part] = np.frombuffer(counts, dtype=np.int32)
     return out.reshape(-1)
 
 
@@ -71,7 +72,7 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def parity_bitmap(shingles: np.ndarray) -> bytes:
-    bits = max(64, 1 << (BITS_PER_SHINGLE * len(shingles) - 1).bit_length())
+    bits = max(LEAST_BITS, 1 << (len(shingles) - 1).bit_length())
     odd = np.bincount(((shingles >> np.uint64(20)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -84,8 +85,6 @@ def _fold(bitmaps: np.ndarray) -> np.ndarray:
 
 def describe_sets(texts: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
     """``id, size, signature, prefix, bitmap`` of every text's shingle set; ``texts`` has ``id, text``."""
-    frequency = np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32)
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         import hashlib
 
@@ -96,7 +95,7 @@ def describe_sets(texts: DataFrame, counts: np.ndarray, width: int, percent: int
                 if not size:
                     rows.append((0, None, None, None))
                     continue
-                order = np.lexsort((shingles, frequency[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
+                order = np.lexsort((shingles, counts[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
                 prefix = shingles[order[: prefix_length(size, percent)]]
                 rows.append((size, hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
                              prefix.view(np.int64), parity_bitmap(shingles)))
@@ -163,9 +162,8 @@ def likely_links(group: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray
 
 def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs ``low, high`` whose texts are similar indeed."""
-    ends = pairs.select("low", "high", F.explode(F.array("low", "high")).alias("id"))
-    texts = rows_of_ids(texts, ends.select("id"), "id")
-    low = ends.where("id = low").join(texts, "id").select("low", "high", F.col("text").alias("low_text"))
+    texts = rows_of_ids(texts, pairs.select("low").union(pairs.select("high")), "id")
+    low = pairs.join(texts.select(F.col("id").alias("low"), F.col("text").alias("low_text")), "low")
     both = low.join(texts.select(F.col("id").alias("high"), F.col("text").alias("high_text")), "high")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
