@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import bisect
 import json
-import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -28,11 +27,6 @@ from pyspark.sql import functions as F
 from staycost.llm.bpe import byte_letters
 from staycost.llm.numbering import number_rows
 from staycost.llm.stored import store
-from staycost.llm.word_cache import WordCache
-
-#: Two white-space characters in a row; elsewhere a space begins the next word's tokens.
-_DOUBLE_SPACE = re.compile(r"\s\s")
-_WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
 
 
 class Placement(NamedTuple):
@@ -183,9 +177,7 @@ _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 class ByteBpe:
     """Token ids of a byte-level vocabulary, given as the JSON text of a tokenizer file.
 
-    Special tokens found in a text are encoded as such. Words met before are not encoded again. A
-    word begins with the space before it, so words can be encoded one by one wherever white space is
-    single.
+    Special tokens found in a text are encoded as such.
     """
 
     def __init__(self, vocabulary: str):
@@ -195,20 +187,13 @@ class ByteBpe:
         ranks = {bytes(map(byte_of.__getitem__, string)): number
                  for string, number in read["model"]["vocab"].items() if string not in special}
         self._encoding = tiktoken.Encoding("bytes", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
-        self._words = WordCache(self._encode, limit=250_000)
 
-    def _encode(self, text: str) -> bytes:
+    def encode(self, text: str) -> bytes:
+        """Ids as consecutive 32-bit integers."""
         if "<|" in text:
             return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """Ids as consecutive 32-bit integers."""
-        if _DOUBLE_SPACE.search(text):
-            return b"".join(map(self._words.__getitem__, _WORD_STARTS.split(text)))
-        first, *words = text.split(" ")
-        return b"".join(map(self._words.__getitem__, [first, *[" " + word for word in words]]))
-
 
 @lru_cache(maxsize=1)
 def _coder(vocabulary: str) -> ByteBpe:

@@ -120,7 +120,7 @@ def train(labelled: DataFrame, documents: DataFrame) -> Detector:
     rows = documents.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("doc_id", "toxic", "text").toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
     texts, labels = [text or "" for text in rows["text"]], rows["toxic"].to_numpy()
-    fold = np.arange(len(rows)) % 2
+    fold = rows.groupby("toxic").cumcount().to_numpy() % 2  # both halves hold both classes
     features = np.zeros((len(rows), 2 * len(THRESHOLDS)))
     for part in (0, 1):  # each half is measured with dictionaries of the other half
         pair = _dictionaries(texts, labels, fold != part)
