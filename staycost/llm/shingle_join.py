@@ -143,23 +143,38 @@ def likely_links(group: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray
     bits = 8 * np.minimum(widths[:, None], widths[None, :])
     lost = most.astype(np.float64) ** 2 / (2 * bits)  # pairs of shingles expected to cancel out
     sure = possible & (differ + 2 * np.ceil(lost + 4 * np.sqrt(lost) + 3) <= most)
-    left, right, tree = [], [], np.full(len(ids), -1)
-    for root in range(len(ids)):
-        if tree[root] >= 0:
-            continue
-        tree[root], waiting = root, [root]
-        while waiting:
-            at = waiting.pop()
-            new = np.flatnonzero(sure[at] & (tree < 0))
-            tree[new] = root
-            left += [at] * len(new)
-            right += new.tolist()
-            waiting += new.tolist()
+    left, right, tree = _trees(sure, ids)
     more_left, more_right = np.nonzero(np.triu(possible & (tree[:, None] != tree[None, :])))
     left, right = np.array([*left, *more_left], dtype=np.int64), np.array([*right, *more_right], dtype=np.int64)
     return (np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])) if len(left) else None
 
 
+def _trees(linked: np.ndarray, ids: np.ndarray) -> tuple[list[int], list[int], np.ndarray]:
+    """Ends of the edges of spanning trees, and the tree of each row.
+
+    Edges with small ids come first, as in Prim's algorithm, so that calls for other keys with
+    nearly the same rows choose nearly the same edges.
+    """
+    size = len(ids)
+    rank = np.empty(size, dtype=np.int64)
+    rank[np.argsort(ids, kind="stable")] = np.arange(size)
+    far = size * size
+    cost = np.where(linked, np.minimum(rank[:, None], rank) * size + np.maximum(rank[:, None], rank), far)
+    left, right, tree = [], [], np.full(size, -1)
+    best, near = np.full(size, far), np.full(size, -1)
+    for _ in range(size):
+        at = int(np.argmin(np.where(tree < 0, best, far + 1)))
+        if best[at] == far:
+            tree[at] = at
+        else:
+            tree[at] = tree[near[at]]
+            left.append(int(near[at]))
+            right.append(at)
+        closer = cost[at] < best
+        best[closer], near[closer] = cost[at][closer], at
+    return left, right, tree
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs ``low, high`` whose texts are similar indeed."""
     texts = rows_of_ids(texts, pairs.select("low").union(pairs.select("high")), "id")
