@@ -62,8 +62,9 @@ def monthly_cost(payment: Column, tax: Column | str) -> Column:
 def coverage_pct(average: Column | str, monthly: Column | str, nights=1) -> Column:
     """``100 × nights × average ÷ monthly``, rounded half up to 1 place; NULL for a zero cost.
 
-    Operands are cast to narrow decimals first so the quotient keeps 15 fractional digits.
+    Operands are cast to decimals that hold every readable price and leave the quotient enough
+    fractional digits.
     """
-    num = as_column(average).cast("decimal(16,2)") * F.lit(Decimal(100) * Decimal(nights))
+    num = as_column(average).cast("decimal(20,2)") * F.lit(Decimal(100) * Decimal(nights))
     den = as_column(monthly).cast("decimal(16,1)")
     return F.round(F.try_divide(num, den), 1)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycost.operators import sql_text
-from staycost.operators.joins import join_with_small
 from staycost.functions.finance import (
     RATE_PCT, amortized_payment, coverage_pct, monthly_cost, property_tax, simple_interest_payment,
 )
@@ -32,7 +31,7 @@ def affordability(city_rates: DataFrame, state_values: DataFrame, rate_pct=RATE_
     """
     keys = [*extra_keys, "state", "bedrooms"]
     homes = state_values.select(*keys, "house_average")
-    joined = join_with_small(city_rates.select(*keys, "city", "average"), homes, keys)
+    joined = city_rates.select(*keys, "city", "average").join(homes, keys)
     tax = property_tax("house_average")
     with_tax = joined.withColumn("tax", tax)
     payment = (amortized_payment("house_average", rate_pct) if amortized

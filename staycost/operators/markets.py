@@ -70,7 +70,7 @@ def market_price_cells(listings: DataFrame) -> DataFrame:
     and room type, over the rows with a price value."""
     rows = _periods(listings, normalize_bedrooms("bedrooms").alias("bedrooms"),
                     F.coalesce(F.col("room_type"), F.lit("")).alias("room_type"),
-                    parse_price("price").alias("p"))
+                    parse_price("price", strip_commas=True).alias("p"))
     rows = rows.where(F.col("p").isNotNull()).withColumn(
         "year_month", F.format_string("%04d-%02d", "year", "month"))
     return rows.groupBy("market", "year_month", "bedrooms", "room_type").agg(

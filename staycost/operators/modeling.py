@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from staycost.functions.names import snapshot_market, snapshot_month, snapshot_year
 from staycost.functions.numbers import mean_half_up, parse_price, read_number
 from staycost.functions.places import normalize_bedrooms
-from staycost.operators.joins import join_with_small
 
 MIN_POINTS = 3
 
@@ -49,7 +48,7 @@ def price_rate_elasticity(listings: DataFrame, rates: DataFrame, min_points: int
     ``months`` counts the months with both figures; slope and intercept are NULL with fewer than
     ``min_points`` months or when the rate does not vary.
     """
-    points = join_with_small(market_month_prices(listings), month_rates(rates), ["year_month"])
+    points = market_month_prices(listings).join(month_rates(rates), ["year_month"])
     fit = points.groupBy("market").agg(
         F.count(F.lit(1)).cast("int").alias("months"),
         F.covar_pop("rate", "price").alias("cov"), F.var_pop("rate").alias("var"),
@@ -68,7 +67,7 @@ def price_features(listings: DataFrame) -> DataFrame:
         F.coalesce(F.col("room_type"), F.lit("unknown")).alias("room_type"),
         normalize_bedrooms("bedrooms").cast("double").alias("bedrooms"),
         F.col("accommodates").cast("double").alias("accommodates"),
-        parse_price("price").cast("double").alias("price"),
+        parse_price("price", strip_commas=True).cast("double").alias("price"),
     )
     return rows.where(F.col("price") > 0).withColumn("label", F.log1p("price"))
 
