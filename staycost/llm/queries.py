@@ -91,7 +91,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that an earlier one has."""
+    """Every document without the long runs of lines, and whole documents, that an earlier one has."""
     return line_runs.delete_repeated_runs(read_table(spark, tables_dir, "documents"))
 
 

@@ -75,16 +75,31 @@ def test_shards_have_planned_sizes_and_gapless_slots(documents, rows, none):
 def test_line_runs_with_an_earlier_copy_go(documents, rows, none):
     seen, want = set(), {}
     for doc_id, text, *_ in rows:
-        lines, gone = (text or "").split("\n"), set()
-        for at in range(len(lines) - 2):
-            run = tuple(lines[at : at + 3])
-            gone |= {at, at + 1, at + 2} if run in seen else set()
-            seen.add(run)
-        want[doc_id] = None if text is None else "\n".join(line for at, line in enumerate(lines) if at not in gone)
+        if text is None:
+            want[doc_id] = None
+            continue
+        lines, gone = text.split("\n"), set()
+        for size in (1, 2, 3):
+            for at in range(len(lines) - size + 1):
+                run = tuple(lines[at : at + size])
+                counts = size in (3, len(lines)) or len(WORD.findall(" ".join(run))) >= 50
+                gone |= set(range(at, at + size)) if counts and run in seen else set()
+                seen.add(run)
+        want[doc_id] = "\n".join(line for at, line in enumerate(lines) if at not in gone)
     assert {row.doc_id: row.text for row in line_runs.delete_repeated_runs(documents).collect()} == want
     assert line_runs.delete_repeated_runs(none).count() == 0
 
 
+def test_short_runs_go_if_long_in_words_or_whole(spark):
+    long, half = " ".join(f"w{k}" for k in range(50)), " ".join(f"h{k}" for k in range(25))
+    texts = ["one line", "one line", "two\nlines", "two\nlines", f"a\n{long}\nb", f"c\n{long}\nd", f"{half}\n{half} x\ne",
+             f"f\n{half}\n{half} x", "g\none line\nh", "e"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {row.doc_id: (row.text, row.n_removed) for row in line_runs.delete_repeated_runs(table).collect()}
+    gone = {1: ("", 1), 3: ("", 2), 5: ("c\nd", 1), 7: ("f", 2), 9: ("", 1)}
+    assert left == {k: gone.get(k, (text, 0)) for k, text in enumerate(texts)}
+
+
 def test_passages_of_a_smaller_document_are_cut(documents, rows, none):
     words = {doc_id: WORD.findall(text or "") for doc_id, text, *_ in rows}
     first = {}
