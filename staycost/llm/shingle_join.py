@@ -116,6 +116,8 @@ def likely_links(group: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray
     doubt connect sets into trees, of which only the edges are returned; of the others, those
     within one tree can't change a component and are left out.
     """
+    once = np.unique(group["id"], return_index=True)[1]  # rows may be repeated
+    group = {name: values[once] for name, values in group.items()}
     sizes = group["size"].astype(np.int64)
     order = np.argsort(sizes, kind="stable")
     allowed = to_compare(group)[np.ix_(order, order)]
@@ -212,7 +214,9 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
                           .join(copies.select("id"), "id", "left_semi").distinct(), "shingle-groups")
     members = grouped.read()
     groups = members.groupBy("group").agg(F.min("id").alias("id"), F.count("*").alias("n"))
-    shingles = groups.join(sets.select("id", "prefix"), "id").select("group", "n", F.explode("prefix").alias("key"))
+    # A group must come once for each key: in the sums below, one that comes twice would cancel out.
+    prefixes = sets.select("id", "prefix").dropDuplicates(["id"])
+    shingles = groups.join(prefixes, "id").select("group", "n", F.explode("prefix").alias("key"))
     # Of the shingles that the same groups share, one is enough.
     shared = (shingles.groupBy("key").agg(F.sum("n").alias("n"), F.bit_xor("group").alias("which"),
                                           F.bit_xor(F.xxhash64("group")).alias("check")).where("n > 1")

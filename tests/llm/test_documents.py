@@ -135,6 +135,15 @@ def test_similar_documents_form_components(documents, rows, none, width, percent
     assert shingle_join.similar_documents(none, width=width, percent=percent).count() == 0
 
 
+def test_repeated_rows_change_no_component(spark):
+    draw = random.Random(6)
+    texts = [" ".join(f"p{k}w{draw.randrange(999)}" for _ in range(60)) for k in range(12)]
+    rows = [(2 * k + more, text + " end" * more) for k, text in enumerate(texts) for more in (0, 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = shingle_join.similar_documents(table.union(table)).collect()
+    assert sorted((row.doc_id, row.component_id) for row in found) == sorted([(k, k - k % 2) for k in range(24)] * 2)
+
+
 def test_packed_pieces_fill_sequences(documents, rows, none):
     pieces = packing.token_pieces(documents, vocabulary("byte_bpe_50k.json"), 2, 64)
     packed = packing.pack_pieces(pieces, 64).orderBy("sequence_id", "offset").collect()
