@@ -1,7 +1,7 @@
 """Near-duplicate vectors by spherical-cap filters.
 
 A filter is a random direction; a vector belongs to it when their inner product is high. The
-directions form a product code: a vector is cut into blocks, each block has its own few
+directions form a product code: a vector is rotated and cut into blocks, each block has its own few
 codewords, and every combination of codewords is a direction. The list of a vector's filters is
 therefore decoded from a few inner products. Vectors that share a filter are compared exactly.
 """
@@ -9,6 +9,7 @@ therefore decoded from a few inner products. Vectors that share a filter are com
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,24 +25,29 @@ BLOCKS, CODEWORDS = 3, 32
 THRESHOLD, NEAREST = 3.6, 16
 
 
-def codebook(dimensions: int, seed: int = 5) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Dimensions and codewords of each block; a codeword's length is that of an average Gaussian vector."""
+@cache
+def codebook(dimensions: int, seed: int = 5) -> list[np.ndarray]:
+    """Codewords of each block, as columns; a codeword's length is that of an average Gaussian vector.
+
+    Blocks are cut after a random rotation, which spreads every vector's length over all of them.
+    """
     draw = np.random.default_rng(seed)
+    rotation = np.linalg.qr(draw.standard_normal((dimensions, dimensions)))[0]
     book = []
-    for part in np.array_split(np.arange(dimensions), min(BLOCKS, dimensions)):
-        words = draw.standard_normal((CODEWORDS, len(part)))
-        book.append((part, words / np.linalg.norm(words, axis=1, keepdims=True) * np.sqrt(len(part))))
+    for part in np.array_split(rotation, min(BLOCKS, dimensions), axis=1):
+        words = draw.standard_normal((part.shape[1], CODEWORDS))
+        book.append(part @ (words / np.linalg.norm(words, axis=0) * np.sqrt(part.shape[1])))
     return book
 
 
-def filters_of(units: np.ndarray, book: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+def filters_of(units: np.ndarray, book: list[np.ndarray]) -> list[np.ndarray]:
     """Numbers, ascending, of the filters that each unit vector belongs to."""
     out = []
     for start in range(0, len(units), 128):
         some = units[start : start + 128]
         scores = np.zeros((len(some), 1), dtype=np.float32)
-        for part, words in book:
-            inner = (some[:, part] @ words.T).astype(np.float32)
+        for words in book:
+            inner = (some @ words).astype(np.float32)
             scores = (scores[:, :, None] + inner[:, None, :]).reshape(len(some), -1)
         nearest = min(NEAREST, scores.shape[1])
         least = np.partition(scores, -nearest, axis=1)[:, -nearest]
@@ -79,7 +85,6 @@ def similar_vectors(vectors: DataFrame, id_column: str, vector_column: str, labe
     distinct = good.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        books: dict[int, list] = {}
         for batch in batches:
             rows = []
             sizes = batch["vector"].map(len)
@@ -87,7 +92,7 @@ def similar_vectors(vectors: DataFrame, id_column: str, vector_column: str, labe
                 units = np.stack(same["vector"]).astype(np.float64)
                 units /= np.abs(units).max(axis=1, keepdims=True)
                 units /= np.linalg.norm(units, axis=1, keepdims=True)
-                found = filters_of(units, books.setdefault(size, codebook(size)))
+                found = filters_of(units, codebook(size))
                 rows.append(pd.DataFrame({"id": same["id"], "copies": same["copies"], "label": same["label"],
                                           "unit": [u.tobytes() for u in units], "filters": found}))
             if rows:

@@ -1,15 +1,19 @@
 """Vector links and components against all pairs compared directly."""
 
 import numpy as np
+import pytest
 
 from staycost.llm.cap_filters import similar_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, id long"
 
 
-def test_links_equal_all_pairs(spark):
+@pytest.mark.parametrize("fall", [0, 1])
+def test_links_equal_all_pairs(spark, fall):
+    """With ``fall`` most of a vector's length lies in its first dimensions."""
     draw = np.random.default_rng(1)
-    centers = draw.standard_normal((12, 64))
+    centers = draw.standard_normal((12, 64)) / np.arange(1, 65) ** fall
+    centers *= 8 / np.linalg.norm(centers, axis=1, keepdims=True) if fall else 1
     vectors = [centers[k % 12] + 0.09 * draw.standard_normal(64) for k in range(240)]
     rows = [(k, [float(np.float32(x)) for x in vector], k % 12 % 3, 1) for k, vector in enumerate(vectors)]
     rows += [(300 + k, rows[0][1], rows[0][2], 1) for k in range(3)]  # equal vectors
