@@ -44,7 +44,8 @@ def _unescape_role(role: str) -> str:
 def linear_replies(turns: DataFrame) -> DataFrame:
     """Messages of a table ``conv_id, turn, role, text``, each answering the one before it.
 
-    Turns are taken in order of ``turn`` (null first); rows with equal turns by role and text.
+    Turns are taken in order of ``turn`` (null first); rows with equal turns by role and text. Turns
+    with a null ``conv_id`` form one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     number = F.row_number().over(order).cast("long")
@@ -59,9 +60,11 @@ def branch_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has ``tree_id``, ``message_id`` (together a key), ``parent_id`` and ``score``. Returns
     ``tree_id, branch, depth, message_id``: branch 1 has the highest mean score, then the longer one
     and the smaller leaf come first; depth counts from 0 at the root. A null score counts as 0. A message whose
-    parent is null or missing is a root; messages that answer each other in a circle are left out.
+    parent is null or missing is a root; messages that answer each other in a circle are left out. A null
+    ``tree_id`` is a tree as well.
     """
-    nodes = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("total"))
+    tree = F.struct("tree_id").alias("tree_id")  # joins find a null in a struct equal to another
+    nodes = messages.select(tree, "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("total"))
     known = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("_known"))
     nodes = nodes.join(known, ["tree_id", "parent_id"], "left")
     jump = nodes.select("tree_id", "message_id", F.when(F.col("_known"), F.col("parent_id")).alias("up"),
@@ -90,7 +93,7 @@ def branch_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
             F.struct(F.col("up").alias("message_id"), (F.col("depth") - 2 ** level).alias("depth"))))
         path = (path.join(hop, ["tree_id", "message_id"], "left").select("tree_id", "branch", found.alias("_at"))
                 .select("tree_id", "branch", "_at.*").where("message_id IS NOT NULL"))
-    return path
+    return path.select("tree_id.tree_id", "branch", "message_id", "depth")
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -102,12 +105,13 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     :func:`read_turns` gives the texts back. No messages give no rows. One conversation is one
     value and has to fit into a task.
     """
-    texts = messages.select("tree_id", "message_id", F.coalesce("role", F.lit("")).alias("role"),
+    tree = F.struct("tree_id").alias("tree_id")
+    texts = messages.select(tree, "message_id", F.coalesce("role", F.lit("")).alias("role"),
                             F.coalesce("text", F.lit("")).alias("text"))
     turn = F.struct(
         "depth", F.concat(F.lit(START), _escape_role(F.col("role")), F.lit("\n")).alias("head"),
         escape(F.col("text")).alias("body"), (F.col("role") == TRAINED_ROLE).alias("trained"))
-    turns = (branch_paths(messages, branches).join(texts, ["tree_id", "message_id"])
+    turns = (branch_paths(messages, branches).withColumn("tree_id", tree).join(texts, ["tree_id", "message_id"])
              .groupBy("tree_id", "branch").agg(F.sort_array(F.collect_list(turn)).alias("turns")))
     close = END + "\n"
     formatted = F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(close))), "")
@@ -120,7 +124,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
         return F.struct((start + size + len(close)).alias("end"),
                         F.when(t["trained"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return turns.select("tree_id", "branch", formatted.alias("formatted"),
+    return turns.select("tree_id.tree_id", "branch", formatted.alias("formatted"),
                         F.aggregate("turns", empty, add, lambda state: state["spans"]).alias("loss_spans"))
 
 

@@ -192,6 +192,14 @@ def test_conversations_are_read_back(spark):
     assert chat.unescape(found[1].formatted[span.start : span.start + span.length]) == turns[1][3]
 
 
+def test_turns_without_a_conversation_id_form_one(spark):
+    # Made up for the test.
+    turns = [(None, 1, "assistant", "yes"), (None, 0, "user", "is it?"), (3, 0, "user", "hello")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = {row.tree_id: chat.read_turns(row.formatted) for row in chat.format_conversations(chat.linear_replies(table)).collect()}
+    assert found == {None: [("user", "is it?"), ("assistant", "yes")], 3: [("user", "hello")]}
+
+
 def test_best_branch_of_a_reply_tree(spark):
     replies = [(1, 1, None, 1.0), (1, 2, 1, 0.0), (1, 3, 1, 3.0), (1, 4, 3, 2.0), (1, 5, 4, 2.0), (1, 6, 7, 9.0), (1, 7, 6, 9.0)]
     table = spark.createDataFrame(replies, "tree_id long, message_id long, parent_id long, score double")
