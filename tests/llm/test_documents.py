@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import drop_near_copies
 from staycost.llm import bpe, chat, digest_index, line_runs, packing, passages, shards, shingle_join, toxicity
 from staycost.llm.queries import vocabulary
 from pyspark.sql import functions as F
@@ -205,3 +206,9 @@ def test_best_branch_of_a_reply_tree(spark):
     table = spark.createDataFrame(replies, "tree_id long, message_id long, parent_id long, score double")
     best = sorted((row.depth, row.message_id) for row in chat.branch_paths(table).collect())
     assert best == [(0, 1), (1, 3), (2, 4), (3, 5)]
+
+
+def test_a_document_given_twice_stays_once(spark):
+    text = " ".join(f"w{k}" for k in range(30))
+    table = spark.createDataFrame([(1, text), (1, text), (2, "other words"), (3, text)], "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_copies(spark, table, "").collect())) == [(1, text), (2, "other words")]
