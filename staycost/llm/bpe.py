@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from staycost.llm.word_cache import WordCache
 
 #: White space as the vocabulary's splitting pattern understands it (Unicode White_Space).
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}]+|[\p{{N}}]|[^{_SPACE}\p{{L}}\p{{N}}]+")
-_WORDS = regex.compile(rf"[^{_SPACE}]+")
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}]+|[\p{{N}}]|[^{WHITE_SPACE}\p{{L}}\p{{N}}]+")
+_WORDS = regex.compile(rf"[^{WHITE_SPACE}]+")
 #: Python's str.split() also splits at these; the vocabulary does not.
 _NOT_SPACE = regex.compile(r"[\x1c-\x1f]")
 
@@ -150,16 +150,19 @@ def _coder(vocabulary: str) -> WordEndBpe:
 
 
 def encode_texts(text: Column, vocabulary_file: str) -> Column:
-    """Token ids (array of int) of a text column; a null text has none.
+    """Token ids (array of int) of a text column and the text they decode to, as a struct ``ids, decoded``.
 
-    ``vocabulary_file`` is read on the driver and travels with the tasks.
+    A null text has no ids. Special tokens stay in the decoded text. ``vocabulary_file`` is read on the
+    driver and travels with the tasks.
     """
     vocabulary = _read(vocabulary_file)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return _coder(vocabulary).encode_batch(texts)
+        coder = _coder(vocabulary)
+        ids = coder.encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, coder.decode_batch(ids)], names=["ids", "decoded"])
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    return F.arrow_udf(encode, "ids array<int>, decoded string")(text)
 
 
 def decode_ids(ids: Column, vocabulary_file: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def number_rows(rows: DataFrame, key: str, order: Column, name: str) -> DataFrame:
-    """Number the rows of each ``key`` from 0 without gaps, in a column ``name``.
+    """Number the rows of each ``key`` from 0 without gaps, in a column ``name`` (replaced if there).
 
     Rows are ordered by a hash of ``order``, which should tell the rows of a key apart. A key is cut into
     blocks by that hash, and a block holds at most about a quarter of a task's share of all
@@ -17,18 +17,17 @@ def number_rows(rows: DataFrame, key: str, order: Column, name: str) -> DataFram
     """
     spark = rows.sparkSession
     blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.where(F.col(key).isNotNull()).withColumn("_order", F.xxhash64(order))
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
-    total = sizes.agg(F.sum("_size").alias("_total"))
+    # The given columns travel in one, so that their names can't clash with those used here.
+    rows = rows.where(F.col(key).isNotNull()).select(
+        F.struct(*rows.drop(name).columns).alias("row"), F.col(key).alias("key"), F.xxhash64(order).alias("hash"), order.alias("tie"))
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
+    total = sizes.agg(F.sum("size").alias("total"))
     sizes = sizes.crossJoin(F.broadcast(total)).select(
-        F.col(key).alias("_key"), F.ceil(F.col("_size") * blocks / F.col("_total")).alias("_blocks"))
-    cut = (rows.join(F.broadcast(sizes), F.col(key) == F.col("_key"))
-           .withColumn("_block", F.pmod(F.col("_order"), F.col("_blocks"))).drop("_key", "_blocks"))
-    counts = cut.groupBy(F.col(key).alias("_key"), F.col("_block").alias("_of")).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("_key").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_key", "_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy(key, "_block").orderBy("_order", order)
-    return (cut.withColumn("_row", F.row_number().over(inside) - 1)
-            .join(starts, (F.col(key) == F.col("_key")) & (F.col("_block") == F.col("_of")))
-            .withColumn(name, (F.col("_row") + F.col("_start")).cast("long"))
-            .drop("_order", "_block", "_row", "_key", "_of", "_start"))
+        "key", F.ceil(F.col("size") * blocks / F.col("total")).alias("blocks"))
+    cut = (rows.join(F.broadcast(sizes), "key").withColumn("block", F.pmod(F.col("hash"), F.col("blocks"))).drop("blocks"))
+    counts = cut.groupBy("key", "block").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("key", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("key", "block").orderBy("hash", "tie")
+    return (cut.withColumn("number", F.row_number().over(inside) - 1).join(starts, ["key", "block"])
+            .select("row.*", (F.col("number") + F.col("start")).cast("long").alias(name)))

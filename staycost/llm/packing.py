@@ -20,11 +20,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycost.llm.bpe import byte_letters
+from staycost.llm.bpe import WHITE_SPACE, byte_letters
 from staycost.llm.numbering import number_rows
 from staycost.llm.stored import store
 
@@ -152,9 +153,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ``capacity`` are an error of the caller and are left out. No pieces give no rows. The driver
     holds the number of pieces of each length.
     """
-    fits = F.col("length").between(1, capacity)
-    rows = pieces.where(fits).drop("sequence_id", "offset").withColumn("_at", F.monotonically_increasing_id())
-    stored = store(rows, "pieces")
+    rows = pieces.where(F.col("length").between(1, capacity)).drop("sequence_id", "offset")
+    # The given columns travel in one, so that their names can't clash with those used here.
+    stored = store(rows.select(F.struct("*").alias("piece"), "length", F.monotonically_increasing_id().alias("at")), "pieces")
     counts = {r[0]: r[1] for r in stored.groupBy("length").count().collect()}
     plan = sorted(pack_lengths(counts, capacity))
     columns = [np.array(x, dtype=np.int64) for x in zip(*plan)] or [np.zeros(0, dtype=np.int64)] * 5
@@ -165,11 +166,14 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         at = np.searchsorted(keys, (length.to_numpy(np.int64) << 48) + number.to_numpy(), side="right") - 1
         return pd.DataFrame({"sequence_id": sequences[at] + number.to_numpy() - firsts[at], "offset": offsets[at]})
 
-    numbered = number_rows(stored, "length", F.col("_at"), "_number")
-    placed = numbered.withColumn("_place", F.pandas_udf(place, "sequence_id long, offset long")("length", "_number"))
-    return placed.select("*", "_place.*").drop("_at", "_number", "_place")
+    numbered = number_rows(stored, "length", F.col("at"), "number")
+    return (numbered.select("piece", F.pandas_udf(place, "sequence_id long, offset long")("length", "number").alias("place"))
+            .select("piece.*", "place.*"))
 
 
+#: A run of white space this long is encoded by itself, as the splitting pattern can't take runs of any length.
+_LONG_SPACE = 10_000
+_SPACES = regex.compile(f"[{WHITE_SPACE}]{{{_LONG_SPACE},}}")
 #: How the byte-level vocabulary's text is cut before merging.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -187,16 +191,32 @@ class ByteBpe:
         ranks = {bytes(map(byte_of.__getitem__, string)): number
                  for string, number in read["model"]["vocab"].items() if string not in special}
         self._encoding = tiktoken.Encoding("bytes", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
+        self._special = special
+        self._split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
     def encode(self, text: str) -> bytes:
         """Ids as consecutive 32-bit integers."""
+        if len(text) >= _LONG_SPACE and _SPACES.search(text):
+            parts = self._split_special.split(text) if self._special else [text]
+            return b"".join(array("I", [self._special[part]] if part in self._special else self._encode_spaced(part)).tobytes()
+                            for part in parts)
         if "<|" in text:
             return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
+    def _encode_spaced(self, text: str) -> list[int]:
+        """Ids of a text with long white space: a run is one piece, but for its last character before a word."""
+        ids, at = [], 0
+        for run in _SPACES.finditer(text):
+            stop = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self._encoding.encode_ordinary(text[at : run.start()])
+            ids += self._encoding.encode_single_piece(text[run.start() : stop])
+            at = stop
+        return ids + self._encoding.encode_ordinary(text[at:])
+
 
 @lru_cache(maxsize=1)
-def _coder(vocabulary: str) -> ByteBpe:
+def byte_coder(vocabulary: str) -> ByteBpe:
     return ByteBpe(vocabulary)
 
 
@@ -213,7 +233,7 @@ def token_pieces(documents: DataFrame, vocabulary_file: str, end_id: int, capaci
     end = np.uint32(end_id).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(vocabulary)
+        coder = byte_coder(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

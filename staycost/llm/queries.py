@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycost.llm import (
-    bpe, cap_filters, chat, digest_index, line_runs, packing, passages, shards, shingle_join, toxicity,
+    binary_lengths, bpe, cap_filters, chat, digest_index, line_runs, manifest, packing, passages, phrases, shards, shingle_join,
+    toxicity,
 )
 from staycost.sources.tables import read_table
 
 SHARDS = 8
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+#: The longest sequence and the last token of a document, where documents are cut into powers of two.
+BUCKET_TOKENS, END_OF_PIECES = 2048, 1
 
 
 def vocabulary(name: str) -> str:
@@ -25,12 +28,11 @@ def vocabulary(name: str) -> str:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     file = vocabulary("word_bpe_49k.json")
-    ids = read_table(spark, tables_dir, "documents", ["doc_id", "text"]).select(
-        "doc_id", bpe.encode_texts(F.col("text"), file).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids(F.col("ids"), file), 256).alias("decoded_sha256"))
+    coded = read_table(spark, tables_dir, "documents", ["doc_id", "text"]).select(
+        "doc_id", bpe.encode_texts(F.col("text"), file).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", " "), 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +102,23 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     cut = passages.cut_repeated_passages(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def strongest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most exclusively."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents", ["text", "lang"]))
+
+
+def binary_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequence of every piece of every document, cut into lengths that are powers of two."""
+    documents = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    pieces = binary_lengths.binary_pieces(documents, vocabulary("byte_bpe_50k.json"), END_OF_PIECES, BUCKET_TOKENS)
+    checked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return binary_lengths.bucket_pieces(checked, BUCKET_TOKENS).withColumn("offset", F.lit(0).cast("long"))
+
+
+def received_documents(documents: DataFrame) -> DataFrame:
+    """Check the copies of documents whose text is in ``received_text`` against the manifest of the originals."""
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    return manifest.check_rows(documents, "doc_id", "source", manifest.row_digest(*fields, F.col("text")),
+                               manifest.row_digest(*fields, F.col("received_text")))

@@ -9,6 +9,8 @@ and each shard is permuted again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,21 +44,31 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     named ``shard`` or ``slot`` are replaced. No rows give no rows. The driver holds one count for
     each part and shard, never rows.
     """
-    stored = store(rows.drop("shard", "slot").withColumn("_at", F.monotonically_increasing_id()), "shard-input")
-    part = F.shiftright("_at", _ROW_BITS)
+    # The given columns travel in one, so that their names can't clash with those used here.
+    stored = store(rows.drop("shard", "slot").select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")),
+                   "shard-input")
+    part = F.shiftright("at", _ROW_BITS)
     sizes = sorted((r[0], r[1]) for r in stored.groupBy(part.alias("part")).count().collect())
     matrix = communication_matrix([n for _, n in sizes], shards, seed)
     row_of_part = {part: k for k, (part, _) in enumerate(sizes)}
 
-    def deal(at: pd.Series) -> pd.Series:
-        values = at.to_numpy()
-        parts, out = values >> _ROW_BITS, np.zeros(len(values), dtype=np.int32)
-        for one in np.unique(parts):
-            counts = matrix[row_of_part[int(one)]]
-            dealt = np.random.default_rng([seed, int(one)]).permutation(np.repeat(np.arange(shards), counts))
-            here = parts == one
-            out[here] = dealt[values[here] & ((1 << _ROW_BITS) - 1)]
-        return pd.Series(out)
-
-    dealt = stored.withColumn("shard", F.pandas_udf(deal, "int")("_at"))
-    return number_rows(dealt, "shard", F.struct(F.lit(seed), F.col("_at")), "slot").drop("_at")
+    def deal(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        dealt = {}
+        for at in batches:
+            values = at.to_numpy()
+            parts, out = values >> _ROW_BITS, np.zeros(len(values), dtype=np.int32)
+            found = np.unique(parts).tolist()
+            dealt = {one: dealt[one] if one in dealt else _permuted(matrix[row_of_part[one]], [seed, one]) for one in found}
+            for one in found:
+                here = parts == one
+                out[here] = dealt[one][values[here] & ((1 << _ROW_BITS) - 1)]
+            yield pd.Series(out)
+
+    dealt = stored.withColumn("shard", F.pandas_udf(deal, "int")("at"))
+    numbered = number_rows(dealt, "shard", F.struct(F.lit(seed), F.col("at")), "slot")
+    return numbered.select("row.*", "shard", "slot")
+
+
+def _permuted(counts: np.ndarray, seed: list[int]) -> np.ndarray:
+    """The shard of each row of a part that sends ``counts`` rows to the shards."""
+    return np.random.default_rng(seed).permutation(np.repeat(np.arange(len(counts), dtype=np.int32), counts))

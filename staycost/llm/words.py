@@ -58,11 +58,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Words of every text of a string array, chunk by chunk; null and empty texts have none.
-
-    ``lower`` folds A-Z to a-z first.
-    """
+def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Consecutive texts as bytes, chunk by chunk: the first text, all bytes, and the texts' bounds in them."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -75,30 +72,43 @@ def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield _words(data, offsets[first : last + 1], first, lower)
+        yield first, data[int(offsets[first]) : int(offsets[last])], offsets[first : last + 1] - offsets[first]
         first = last
 
 
-def _words(data: np.ndarray, offsets: np.ndarray, first: int, lower: bool) -> Words:
-    low = int(offsets[0])
-    text = data[low : int(offsets[-1])]
-    bounds = offsets - low
+def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
+    """Words of every text of a string array, chunk by chunk; null and empty texts have none.
+
+    ``lower`` folds A-Z to a-z first.
+    """
+    for first, text, bounds in text_chunks(texts):
+        starts, ends = find_words(text, bounds, _SPACE)
+        counts = np.diff(np.searchsorted(starts, bounds))
+        begins = np.repeat(bounds[:-1], counts)
+        yield Words(first, counts, hash_words(fold_case(text) if lower else text, starts, ends), starts - begins, ends - begins)
+
+
+def find_words(text: np.ndarray, bounds: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the one behind it; ``gaps`` tells which of the 256 bytes are in no word."""
     size = len(text)
     solid = np.zeros(size + 2, dtype=bool)
-    np.logical_not(_SPACE[text], out=solid[1:-1])
+    np.logical_not(gaps[text], out=solid[1:-1])
     edge = np.zeros(size + 1, dtype=bool)
     edge[bounds] = True
-    starts = np.flatnonzero(solid[1:] & (~solid[:-1] | edge))
-    ends = np.flatnonzero(solid[:-1] & (~solid[1:] | edge))
-    if lower:
-        text = _LOWER[text]
+    return np.flatnonzero(solid[1:] & (~solid[:-1] | edge)), np.flatnonzero(solid[:-1] & (~solid[1:] | edge))
+
+
+def fold_case(text: np.ndarray) -> np.ndarray:
+    """Bytes of a text with A-Z folded to a-z."""
+    return _LOWER[text]
+
+
+def hash_words(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes of each word."""
+    size = len(text)
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum((text.astype(np.uint64) + np.uint64(1)) * _table(_BASE, size + 1)[:size], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _table(_INVERSE, size + 1)[starts])
-    of_text = np.searchsorted(starts, bounds)
-    counts = np.diff(of_text)
-    begins = np.repeat(bounds[:-1], counts)
-    return Words(first, counts, hashes, starts - begins, ends - begins)
+    return mix((sums[ends] - sums[starts]) * _table(_INVERSE, size + 1)[starts])
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:

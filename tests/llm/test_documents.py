@@ -165,7 +165,7 @@ def test_packed_pieces_fill_sequences(documents, rows, none):
 
 def test_null_texts_have_no_ids(documents):
     file = vocabulary("word_bpe_49k.json")
-    ids = documents.where("text IS NULL").select(bpe.encode_texts(F.col("text"), file).alias("ids"))
+    ids = documents.where("text IS NULL").select(bpe.encode_texts(F.col("text"), file).alias("coded")).select("coded.ids")
     assert [tuple(row) for row in ids.select("ids", bpe.decode_ids(F.col("ids"), file)).collect()] == [([], "")] * 2
 
 
