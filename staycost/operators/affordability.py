@@ -2,8 +2,7 @@
 
 City rates (one row per cleaned city and bedroom count) meet state home values (one row per
 bedroom file and state) on ``(state, bedrooms)``. The home-value side is bounded by states times
-bedroom files, so it is broadcast after its row count is checked; beyond the bound the join falls
-back to a shuffle join on the keys.
+bedroom files; Spark broadcasts it if its size in bytes allows.
 """
 
 from __future__ import annotations
@@ -62,6 +61,21 @@ def city_options(table: DataFrame, state: str) -> DataFrame:
     return table.where(F.col("state") == F.lit(state)).select("city").distinct()
 
 
+def dashboard_answers(table: DataFrame) -> DataFrame:
+    """Every question that the options allow, with its answers.
+
+    A question is a state, one of its cities and any bedroom count of the table. Each row of ``table`` that equals it
+    is an answer; a question without one gives a single row with ``found`` false and no figures. ``table`` should
+    be a stored table, as it is read several times.
+    """
+    # One row with all bedroom counts, which are few.
+    counts = table.agg(F.collect_set("bedrooms").alias("counts"))
+    cities = table.select("state", "city").distinct()
+    questions = cities.crossJoin(F.broadcast(counts)).select("state", F.explode("counts").alias("bedrooms"), "city")
+    answers = table.select("state", "bedrooms", "city", F.lit(True).alias("found"), "average", "monthly_mortgage", "coverage_pct")
+    return questions.join(answers, ["state", "bedrooms", "city"], "left").withColumn("found", F.coalesce("found", F.lit(False)))
+
+
 def top_coverage_cities(table: DataFrame, k: int = 3) -> DataFrame:
     """Per state, the ``k`` city and bedroom rows with the highest coverage.
 

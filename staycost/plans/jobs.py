@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from staycost.functions.finance import RATE_PCT
 from staycost.operators import affordability as aff
-from staycost.operators import archives, discovery, housing, listings, loans, markets, modeling, quality, rates
+from staycost.operators import archives, calendar, discovery, history, housing, listings, loans, markets, modeling, quality, rates
 from staycost.operators import report
 from staycost.plans.pipeline import Options, build_affordability
+from staycost.plans.yearly import RUN_LOG, yearly_run
 from staycost.sources.storage import (
     CSV_EXACT, file_catalog, read_csv_exact, write_append, write_create, write_overwrite, write_partitions,
 )
+from staycost.sources.table_store import TableStore
 from staycost.sources.tables import (
-    ARCHIVES, HOME_VALUES, INDEX_PAGES, LISTINGS, RATES, new_run_dir, read_table,
+    ARCHIVES, CALENDAR, HOME_VALUES, INDEX_PAGES, LISTINGS, RATES, new_run_dir, read_table,
 )
 
 YEAR = 2019
@@ -135,6 +137,11 @@ def listing_lifecycle(spark, tables_dir):
     return quality.listing_lifecycle(_listings(spark, tables_dir))
 
 
+def listing_history(spark, tables_dir):
+    """Per listing, the dated versions of its host, room type, bedrooms and price."""
+    return history.listing_history(_listings(spark, tables_dir))
+
+
 def market_month_counts(spark, tables_dir):
     """Per market and snapshot month: files, rows, distinct listings and priced rows."""
     return quality.market_month_counts(_listings(spark, tables_dir))
@@ -391,6 +398,31 @@ def city_options(spark, tables_dir):
     return aff.city_options(affordability(spark, tables_dir), LOOKUP_STATE)
 
 
+def dashboard_answers(spark, tables_dir):
+    """The answer to every question that can be asked of the stored affordability table."""
+    return aff.dashboard_answers(affordability(spark, tables_dir))
+
+
+def yearly_store_runs(spark, tables_dir, years=(2018, 2019, 2019, 2020)):
+    """Run the yearly jobs for several years into one lasting store; returns what each run did to each table."""
+    store = TableStore(spark, f"{new_run_dir(spark, 'yearly_store_runs')}/store")
+    for run, year in enumerate(years, 1):
+        yearly_run(spark, store, run, year, _listings(spark, tables_dir), _homes(spark, tables_dir), _rates(spark, tables_dir))
+    return store.read(RUN_LOG)
+
+
+def occupancy_adjusted_coverage(spark, tables_dir):
+    """Affordability where coverage counts the nights that each city's listings are booked."""
+    return calendar.occupancy_adjusted_coverage(affordability(spark, tables_dir), _listings(spark, tables_dir),
+                                                read_table(spark, tables_dir, CALENDAR))
+
+
+def monthly_cash_flow(spark, tables_dir):
+    """Month by month, the income of each city's typical listing against the cost of owning the home."""
+    return calendar.monthly_cash_flow(affordability(spark, tables_dir), _listings(spark, tables_dir),
+                                      read_table(spark, tables_dir, CALENDAR))
+
+
 def lookup_table_load(spark, tables_dir):
     """Load the serving table through SQL run by Spark SQL over the stored affordability table."""
     table = affordability(spark, tables_dir)

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 LISTINGS = "listing_snapshots"
+CALENDAR = "listing_calendar"
 HOME_VALUES = "home_value_rows"
 RATES = "mortgage_rates"
 INDEX_PAGES = "index_pages"

@@ -1,24 +1,20 @@
-"""Incremental cleaning, snapshot rates, city rate upserts and affordability over landed files."""
+"""Incremental cleaning, snapshot rates, city rates and affordability over landed files."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from staycost.functions.numbers import mean_half_up
+from staycost.functions.numbers import mean_half_up, parse_price
 from staycost.operators import report
 from staycost.operators.affordability import affordability
-from staycost.functions.places import normalize_bedrooms
-from staycost.operators.listings import city_view, clean_listings, snapshot_rates
+from staycost.operators.listings import city_rates, clean_listings
+from staycost.sources.table_store import TableStore
 
 YEAR = 2019
 FILES_PER_BATCH = 50
-# Number of hash buckets of the stored city rate table; a batch rewrites only the buckets its
-# keys fall in.
-CITY_BUCKETS = 64
 
 
 def landed_files(spark: SparkSession, landing_dir: str, schema: StructType,
@@ -50,134 +46,95 @@ def clean_listings_stream(spark: SparkSession, landing_dir: str, schema: StructT
     return _run(writer)
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+# What every batch adds to the groups of snapshot_rates: sums that can be added up in any order.
+PARTIAL_SUMS = ("source_file string, city string, bedrooms string, month int, total decimal(28,2), n long, "
+                "first struct<id: bigint, state: string>")
+_GROUP = ["source_file", "city", "bedrooms", "month"]
 
 
-def snapshot_rates_stream(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str,
-                          checkpoint_dir: str, year: int = YEAR) -> StreamingQuery:
-    """Snapshot rates of every landed file of ``year``, one folder per batch below ``out_dir``.
-
-    A snapshot file's groups are complete within the batch that reads it, so a batch's rates
-    are final; a retried batch overwrites its own folder.
-    """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rates = snapshot_rates(clean_listings(batch, year))
-        rates.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+def partial_sums(cleaned: DataFrame) -> DataFrame:
+    """What cleaned rows add to the groups of ``snapshot_rates``, with the columns of ``PARTIAL_SUMS``."""
+    priced = cleaned.withColumn("value", parse_price("price"))
+    return priced.groupBy(*_GROUP).agg(F.sum("value").cast("decimal(28,2)").alias("total"), F.count("value").alias("n"),
+                                       F.min(F.struct("id", "state")).alias("first"))
 
-    stream = landed_files(spark, landing_dir, schema)
-    return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
 
+def rates_of_sums(sums: DataFrame) -> DataFrame:
+    """The rows of ``snapshot_rates`` from the partial sums of all batches.
 
-def read_snapshot_rates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The snapshot rates a stream has written so far."""
-    return report(spark.read.parquet(out_dir).drop("batch_id"))
+    A snapshot file may have come in several landed files and batches: its groups are added up here.
+    """
+    groups = sums.groupBy(*_GROUP).agg(F.sum("total").alias("total"), F.sum("n").alias("n"), F.min("first").alias("first"))
+    return groups.where("n > 0").select("source_file", "city", "bedrooms", mean_half_up(F.col("total"), F.col("n"), 1).alias("average"),
+                                        F.col("first.state").alias("state"), "month")
 
 
-def city_contributions(snapshots: DataFrame) -> DataFrame:
-    """Per cleaned city and bedroom count: sum and number of snapshot averages, and the
-    (order key, state) pair that chooses the state — the mergeable state of ``city_rates``."""
-    city, kept = city_view(F.col("city"), allow_spaces=False)
-    rows = snapshots.where(kept).select(
-        city.alias("city_n"), normalize_bedrooms("bedrooms").alias("bedrooms_n"), "average",
-        F.struct("source_file", "city", "bedrooms", "state").alias("first"))
-    grouped = rows.groupBy("city_n", "bedrooms_n").agg(
-        F.sum("average").cast("decimal(28,1)").alias("total"), F.count("average").alias("n"),
-        F.min("first").alias("first"))
-    return grouped.select(F.col("city_n").alias("city"), F.col("bedrooms_n").alias("bedrooms"),
-                          "total", "n", "first")
+def read_snapshot_rates(spark: SparkSession, sums_dir: str) -> DataFrame:
+    """The snapshot rates of everything that has landed so far."""
+    return report(rates_of_sums(_read_sums(spark, sums_dir)))
 
 
-def bucket_of(buckets: int = CITY_BUCKETS):
-    return F.pmod(F.xxhash64("city", "bedrooms"), F.lit(buckets)).cast("int")
+def _read_sums(spark: SparkSession, sums_dir: str) -> DataFrame:
+    return spark.read.schema(PARTIAL_SUMS).option("recursiveFileLookup", "true").parquet(sums_dir)
 
 
-def merge_city_state(spark: SparkSession, table_dir: str, contributions: DataFrame, batch_id: int,
-                     buckets: int = CITY_BUCKETS) -> None:
-    """Merge one batch's contributions into the stored city table, rewriting only the buckets
-    the batch touches.
+def snapshot_rates_stream(spark: SparkSession, landing_dir: str, schema: StructType, sums_dir: str,
+                          checkpoint_dir: str, year: int = YEAR, on_batch=None) -> StreamingQuery:
+    """Keep the partial sums of the snapshot rates of ``year`` in ``sums_dir``, one folder for each batch.
 
-    Every row of a rewritten bucket records the batch that wrote it, so a batch retried after a
-    partial write skips the buckets it already merged and never counts a file twice.
-    """
-    contrib = contributions.withColumn("bucket", bucket_of(buckets))
-    touched = [r["bucket"] for r in contrib.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    try:
-        stored = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
-    except AnalysisException:
-        stored = None  # first batch: the table does not exist yet
-    if stored is not None:
-        done = [r["bucket"] for r in stored.where(F.col("applied_batch") >= batch_id)
-                .select("bucket").distinct().collect()]
-        contrib = contrib.where(~F.col("bucket").isin(done)) if done else contrib
-        stored = stored.where(~F.col("bucket").isin(done)) if done else stored
-        both = stored.drop("applied_batch").unionByName(contrib)
-    else:
-        both = contrib
-    merged = both.groupBy("bucket", "city", "bedrooms").agg(
-        F.sum("total").cast("decimal(28,1)").alias("total"), F.sum("n").alias("n"), F.min("first").alias("first"),
-    ).withColumn("applied_batch", F.lit(batch_id).cast("long"))
-    # Stored buckets are read by this plan and rewritten by it; a reliable checkpoint in the
-    # shared checkpoint folder cuts the plan from the files it replaces.
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_dir))
-
-
-def read_city_rates(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored city rate table: ``(city, bedrooms, average, state)``."""
-    state = spark.read.parquet(table_dir)
-    return state.select("city", "bedrooms", mean_half_up(F.col("total"), F.col("n"), 0).alias("average"),
-                        F.col("first.state").alias("state"))
-
-
-def city_rates_upsert_stream(spark: SparkSession, landing_dir: str, schema: StructType, table_dir: str,
-                             checkpoint_dir: str, year: int = YEAR, on_batch=None) -> StreamingQuery:
-    """Keep the stored city rate table current: each batch merges the groups its files change.
-
-    ``on_batch(batch_id)`` runs after each merge (the affordability job refreshes its table).
+    The folders are the only record of what was counted. A batch that is tried again after a stop
+    replaces its own folder, so no file counts twice, and everything else is derived from them.
+    ``on_batch()`` runs after each batch; a stop before it ends repeats the batch and then ``on_batch``.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        contrib = city_contributions(snapshot_rates(clean_listings(batch, year)))
-        merge_city_state(spark, table_dir, contrib, batch_id)
+        partial_sums(clean_listings(batch, year)).write.mode("overwrite").parquet(f"{sums_dir}/batch_id={batch_id}")
         if on_batch is not None:
-            on_batch(batch_id)
+            on_batch()
 
     stream = landed_files(spark, landing_dir, schema)
     return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
 
 
+def refresh_city_rates(spark: SparkSession, sums_dir: str, store: TableStore) -> None:
+    """Bring the stored table ``city_rates`` up to date with the partial sums.
+
+    The new table is published as a whole; until then readers have the one before.
+    """
+    store.replace("city_rates", city_rates(rates_of_sums(_read_sums(spark, sums_dir))))
+
+
+def city_rates_upsert_stream(spark: SparkSession, landing_dir: str, schema: StructType, store: TableStore,
+                             checkpoint_dir: str, year: int = YEAR) -> StreamingQuery:
+    """Keep the table ``city_rates`` of ``store`` current as listing files land.
+
+    Snapshot groups are far fewer than listings, so each batch derives the table from all of them.
+    """
+    sums_dir = f"{store.root}/snapshot_sums"
+    return snapshot_rates_stream(spark, landing_dir, schema, sums_dir, checkpoint_dir, year,
+                                 lambda: refresh_city_rates(spark, sums_dir, store))
+
+
 def affordability_incremental_stream(spark: SparkSession, landing_dir: str, schema: StructType,
-                                     state_values: DataFrame, work_dir: str, checkpoint_dir: str,
+                                     state_values: DataFrame, store: TableStore, checkpoint_dir: str,
                                      year: int = YEAR) -> StreamingQuery:
-    """Keep ``work_dir/affordability`` current as listing files land.
+    """Keep the table ``affordability`` of ``store`` current as listing files land.
 
-    ``state_values`` (home values per state and bedroom file) are stored once; after each batch
-    the city table is merged and the affordability table, one row per city and bedroom count,
-    is rebuilt from it.
+    ``state_values`` (home values per state and bedroom file) are stored once for all batches.
     """
-    homes_dir = f"{work_dir}/state_home_values"
-    state_values.write.mode("overwrite").parquet(homes_dir)
-    city_dir = f"{work_dir}/city_rates"
+    store.replace("state_home_values", state_values)
+    sums_dir = f"{store.root}/snapshot_sums"
 
-    def refresh(_batch_id: int) -> None:
-        table = affordability(read_city_rates(spark, city_dir), spark.read.parquet(homes_dir))
-        report(table).write.mode("overwrite").parquet(f"{work_dir}/affordability")
+    def refresh() -> None:
+        refresh_city_rates(spark, sums_dir, store)
+        store.replace("affordability", report(affordability(store.read("city_rates"), store.read("state_home_values"))))
 
-    return city_rates_upsert_stream(spark, landing_dir, schema, city_dir, checkpoint_dir, year, on_batch=refresh)
+    return snapshot_rates_stream(spark, landing_dir, schema, sums_dir, checkpoint_dir, year, refresh)
 
 
-def compact_snapshot_rates(spark: SparkSession, out_dir: str, target_dir: str,
-                           rows_per_file: int = 5_000_000) -> DataFrame:
-    """Write everything a snapshot-rate stream has produced, one folder per batch, into one
-    table at ``target_dir`` (replaced), in files of at most ``rows_per_file`` rows, and return it.
+def compact_snapshot_rates(spark: SparkSession, sums_dir: str, store: TableStore) -> DataFrame:
+    """Store the snapshot rates of everything landed so far as the table ``snapshot_rates`` and return it.
 
-    The stream keeps writing its own folders; compaction is a separate run that readers can be
-    pointed at, so the many small batch folders of a long-running stream need not be listed.
+    The stream keeps its own folders; readers of the table need not list those of a long-running stream.
     """
-    rates = spark.read.parquet(out_dir).drop("batch_id")
-    (rates.hint("rebalance").write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-     .parquet(target_dir))
-    return report(spark.read.parquet(target_dir))
+    store.replace("snapshot_rates", read_snapshot_rates(spark, sums_dir))
+    return store.read("snapshot_rates")
