@@ -18,6 +18,8 @@ RATE_PCT = Decimal("3.3")
 DOWN_PCT = Decimal("30")
 YEARS = 30
 TAX_PCT = Decimal("2")
+# Holds the mean of any readable home values.
+HOME_VALUE = "decimal(19,1)"
 
 
 def _dec(value) -> Column:
@@ -29,18 +31,20 @@ def _dec(value) -> Column:
 
 def property_tax(value: Column | str, tax_pct=TAX_PCT) -> Column:
     """Monthly property tax: ``value × tax_pct / 100 / 12``, rounded half up to 1 place."""
-    return F.round(as_column(value) * _dec(tax_pct) / F.lit(Decimal("1200")), 1)
+    return F.round(as_column(value).cast(HOME_VALUE) * _dec(tax_pct) / F.lit(Decimal("1200")), 1)
 
 
 def simple_interest_payment(price: Column | str, rate_pct=RATE_PCT, down_pct=DOWN_PCT,
                             years: int = YEARS) -> Column:
-    """``price × (1 − down) × (1 + rate) ÷ (12 × years)``, unrounded, dividing once at the end.
+    """``price × (1 − down) × (1 + rate) ÷ (12 × years)``, unrounded.
 
-    ``rate_pct`` may be a Column (a market rate); a NULL rate gives NULL.
+    ``price`` counts to 1 place. All factors stand over one denominator and are divided once, with eleven places
+    or more left, so that no later rounding meets a tie that is none. ``rate_pct`` may be a Column (a
+    market rate, to 11 places); a NULL rate gives NULL.
     """
-    loan_share = F.lit(Decimal(1)) - _dec(down_pct) / F.lit(Decimal(100))
-    factor = F.lit(Decimal(1)) + _dec(rate_pct) / F.lit(Decimal(100))
-    return as_column(price) * loan_share * factor / F.lit(Decimal(12 * years))
+    rate = rate_pct.cast("decimal(14,11)") if isinstance(rate_pct, Column) else _dec(rate_pct)
+    share = F.lit(100 - Decimal(str(down_pct))) * (F.lit(Decimal(100)) + rate)
+    return as_column(price).cast(HOME_VALUE) * share / F.lit(Decimal(100 * 100 * 12 * years))
 
 
 def amortized_payment(price: Column | str, rate_pct=RATE_PCT, down_pct=DOWN_PCT,
@@ -62,9 +66,9 @@ def monthly_cost(payment: Column, tax: Column | str) -> Column:
 def coverage_pct(average: Column | str, monthly: Column | str, nights=1) -> Column:
     """``100 × nights × average ÷ monthly``, rounded half up to 1 place; NULL for a zero cost.
 
-    Operands are cast to decimals that hold every readable price and leave the quotient enough
-    fractional digits.
+    Operands are cast to decimals that hold every readable price and home value's cost and leave the
+    quotient enough fractional digits.
     """
     num = as_column(average).cast("decimal(20,2)") * F.lit(Decimal(100) * Decimal(nights))
-    den = as_column(monthly).cast("decimal(16,1)")
+    den = as_column(monthly).cast("decimal(18,1)")
     return F.round(F.try_divide(num, den), 1)

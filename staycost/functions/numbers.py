@@ -50,10 +50,10 @@ def is_blank(text: Column | str) -> Column:
 def mean_half_up(total: Column, count: Column, scale: int) -> Column:
     """``total / count`` rounded half up to ``scale`` places; NULL when ``count`` is 0.
 
-    Dividing a decimal sum by a count keeps twelve or more fractional digits, so the final
-    rounding cannot be pushed over a tie by an earlier rounding step.
+    A sum keeps 6 places and the quotient 14, whatever the type of ``total``, so the final rounding can't be pushed over a tie by
+    an earlier one.
     """
-    return F.round(F.try_divide(total, count.cast("decimal(20,0)")), scale)
+    return F.round(F.try_divide(total.cast("decimal(30,6)"), count.cast("decimal(12,0)")), scale)
 
 
 def to_double(c: Column | str) -> Column:

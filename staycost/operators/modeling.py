@@ -60,8 +60,8 @@ def price_rate_elasticity(listings: DataFrame, rates: DataFrame, min_points: int
 
 
 def price_features(listings: DataFrame) -> DataFrame:
-    """Model inputs per listing row with a positive price: market, room type, bedrooms and
-    capacity, and the log price as the label."""
+    """Model inputs of every listing row: market, room type, bedrooms and capacity, and the log price
+    as the label, NULL where there is no positive price to learn from."""
     rows = listings.select(
         "source_file", "id", snapshot_market("source_file").alias("market"),
         F.coalesce(F.col("room_type"), F.lit("unknown")).alias("room_type"),
@@ -69,7 +69,7 @@ def price_features(listings: DataFrame) -> DataFrame:
         F.col("accommodates").cast("double").alias("accommodates"),
         parse_price("price", strip_commas=True).cast("double").alias("price"),
     )
-    return rows.where(F.col("price") > 0).withColumn("label", F.log1p("price"))
+    return rows.withColumn("label", F.when(F.col("price") > 0, F.log1p("price")))
 
 
 def price_model_pipeline() -> Pipeline:
@@ -90,18 +90,18 @@ def price_model_pipeline() -> Pipeline:
 
 
 def fit_price_model(features: DataFrame) -> PipelineModel:
-    """Fit the price pipeline on ``price_features`` rows."""
-    return price_model_pipeline().fit(features)
+    """Fit the price pipeline on the ``price_features`` rows that have a price."""
+    return price_model_pipeline().fit(features.where(F.col("label").isNotNull()))
 
 
 def predict_prices(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Each ``price_features`` row with its predicted nightly price."""
+    """Each ``price_features`` row with its predicted nightly price; ``priced`` tells whether it had one to learn from."""
     scored = model.transform(features)
     return scored.select("source_file", "id", "market", "room_type", "bedrooms", "accommodates", "price",
-                         F.expm1("prediction").alias("predicted_price"))
+                         F.expm1("prediction").alias("predicted_price"), F.col("label").isNotNull().alias("priced"))
 
 
 def nightly_price_predictions(listings: DataFrame) -> DataFrame:
-    """Train on every priced listing row and return each row's predicted nightly price."""
+    """Train on every priced listing row and return the predicted nightly price of all rows."""
     features = price_features(listings)
     return predict_prices(fit_price_model(features), features)

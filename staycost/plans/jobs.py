@@ -17,7 +17,7 @@ from staycost.operators import report
 from staycost.plans.pipeline import Options, build_affordability
 from staycost.plans.yearly import RUN_LOG, yearly_run
 from staycost.sources.storage import (
-    CSV_EXACT, file_catalog, read_csv_exact, write_append, write_create, write_overwrite, write_partitions,
+    CSV_EXACT, file_catalog, read_csv_exact, write_create, write_overwrite, write_partitions,
 )
 from staycost.sources.table_store import TableStore
 from staycost.sources.tables import (
@@ -44,6 +44,15 @@ def _pages(spark, tables_dir):
     return read_table(spark, tables_dir, INDEX_PAGES)
 
 
+#: Session setting that names the folder of a lasting table store.
+STORE_SETTING = "spark.staycost.store"
+
+
+def _store(spark: SparkSession, job: str) -> TableStore:
+    """The lasting store that the session names, or one of this run."""
+    return TableStore(spark, spark.conf.get(STORE_SETTING, None) or f"{new_run_dir(spark, job)}/store")
+
+
 def _stored(spark: SparkSession, df: DataFrame, job: str, save) -> DataFrame:
     """Write ``df`` with ``save`` into a fresh run folder and return the stored table."""
     path = f"{new_run_dir(spark, job)}/{job}"
@@ -53,19 +62,18 @@ def _stored(spark: SparkSession, df: DataFrame, job: str, save) -> DataFrame:
 
 # Listing cleaning and quality ---------------------------------------------------------------
 
-# Stored cleaned listings are partitioned by snapshot year, month and file: a rerun replaces one
-# file's rows, and jobs reading the stored table for one year read only that year's folders.
+# CSV files of cleaned listings are partitioned by snapshot year, month and file: a rerun replaces
+# one file's rows, and a reader of one year reads only that year's folders.
 CLEAN_PARTITIONS = ["year", "month", "source_file"]
 
 
 def clean_listings(spark, tables_dir):
     """One year's listing rows with the analysis columns, stored per snapshot file (a rerun
     replaces that file's rows)."""
-    out = listings.clean_listings(_listings(spark, tables_dir), YEAR)
-    path = f"{new_run_dir(spark, 'clean_listings')}/listings"
-    write_partitions(out, path, CLEAN_PARTITIONS)
-    # The schema keeps source_file text even where a name would look like a number or date.
-    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
+    store = _store(spark, "clean_listings")
+    store.replace_groups("clean_listings", listings.clean_listings(_listings(spark, tables_dir), YEAR), "source_file",
+                         partition_by=("year", "month"))
+    return store.read("clean_listings")
 
 
 def clean_listings_csv(spark, tables_dir):
@@ -177,8 +185,9 @@ def _clean(spark, tables_dir, year=YEAR):
 
 def snapshot_rates(spark, tables_dir):
     """Snapshot rates of the year, appended to a stored snapshot rate table."""
-    out = report(listings.snapshot_rates(_clean(spark, tables_dir)))
-    return _stored(spark, out, "snapshot_rates", write_append)
+    store = _store(spark, "snapshot_rates")
+    store.append("snapshot_rates", listings.snapshot_rates(_clean(spark, tables_dir)))
+    return report(store.read("snapshot_rates"))
 
 
 def snapshot_rates_all_years(spark, tables_dir):
@@ -198,7 +207,9 @@ def _city_rates(spark, tables_dir, **opts):
 
 def city_rates(spark, tables_dir):
     """City rates of the year, replacing the stored city rate table."""
-    return _stored(spark, _city_rates(spark, tables_dir), "city_rates", write_overwrite)
+    store = _store(spark, "city_rates")
+    store.replace("city_rates", listings.city_rates(listings.snapshot_rates(_clean(spark, tables_dir))))
+    return report(store.read("city_rates"))
 
 
 def city_rates_sorted(spark, tables_dir):
@@ -255,7 +266,9 @@ def _state_values(spark, tables_dir, skip_nulls=False):
 
 def state_home_values(spark, tables_dir):
     """State home values of the year, appended to a stored home value table."""
-    return _stored(spark, _state_values(spark, tables_dir), "state_home_values", write_append)
+    store = _store(spark, "state_home_values")
+    store.append("state_home_values", housing.state_home_values(housing.home_value_row_means(_homes(spark, tables_dir), YEAR)))
+    return report(store.read("state_home_values"))
 
 
 def state_home_values_skip_nulls(spark, tables_dir):
@@ -287,7 +300,9 @@ def home_value_gaps(spark, tables_dir):
 
 def annual_rate(spark, tables_dir):
     """The year's mean 15-year rate, appended to a stored rate table."""
-    return _stored(spark, report(rates.annual_rate(_rates(spark, tables_dir), YEAR)), "annual_rate", write_append)
+    store = _store(spark, "annual_rate")
+    store.append("annual_rate", rates.annual_rate(_rates(spark, tables_dir), YEAR))
+    return report(store.read("annual_rate"))
 
 
 def annual_rates_by_year(spark, tables_dir):
@@ -311,7 +326,7 @@ def price_rate_elasticity(spark, tables_dir):
 
 
 def nightly_price_model(spark, tables_dir):
-    """Predicted nightly price of every priced listing row from a model trained on all of them.
+    """Predicted nightly price of every listing row, from a model trained on those with a price.
 
     The model's stages each pass over the features, so the features are stored once first.
     """
@@ -323,13 +338,20 @@ def nightly_price_model(spark, tables_dir):
 # Affordability -----------------------------------------------------------------------------
 
 def _affordability(spark, tables_dir, job: str, options: Options = Options()) -> DataFrame:
-    return build_affordability(spark, _listings(spark, tables_dir), _homes(spark, tables_dir),
-                               new_run_dir(spark, job), options)
+    """A variant of the table, in a store of its own."""
+    return build_affordability(_listings(spark, tables_dir), _homes(spark, tables_dir),
+                               TableStore(spark, f"{new_run_dir(spark, job)}/store"), options)
 
 
 def affordability(spark, tables_dir):
-    """The published affordability table, with every stage table stored."""
-    return _affordability(spark, tables_dir, "affordability")
+    """The published affordability table, with every stage table stored; fails if the store has it already."""
+    return build_affordability(_listings(spark, tables_dir), _homes(spark, tables_dir), _store(spark, "affordability"))
+
+
+def _serving(spark, tables_dir):
+    """The affordability table to answer from: the stored one if there is a lasting store that has it."""
+    store = _store(spark, "affordability")
+    return store.read("affordability") if store.exists("affordability") else affordability(spark, tables_dir)
 
 
 def affordability_amortized(spark, tables_dir):
@@ -379,28 +401,28 @@ def affordability_by_year(spark, tables_dir, years=(2018, 2019, 2020)):
 
 
 def affordability_lookup(spark, tables_dir):
-    """The figures for Lakemont, CA with two bedrooms."""
-    return aff.lookup(affordability(spark, tables_dir), LOOKUP_STATE, LOOKUP_CITY, LOOKUP_BEDROOMS)
+    """The figures for Lakemont, CA with two bedrooms, from the stored table."""
+    return aff.lookup(_serving(spark, tables_dir), LOOKUP_STATE, LOOKUP_CITY, LOOKUP_BEDROOMS)
 
 
 def state_options(spark, tables_dir):
     """The states of the affordability table."""
-    return aff.state_options(affordability(spark, tables_dir))
+    return aff.state_options(_serving(spark, tables_dir))
 
 
 def bedroom_options(spark, tables_dir):
     """The bedroom counts of the affordability table."""
-    return aff.bedroom_options(affordability(spark, tables_dir))
+    return aff.bedroom_options(_serving(spark, tables_dir))
 
 
 def city_options(spark, tables_dir):
     """The cities of California in the affordability table."""
-    return aff.city_options(affordability(spark, tables_dir), LOOKUP_STATE)
+    return aff.city_options(_serving(spark, tables_dir), LOOKUP_STATE)
 
 
 def dashboard_answers(spark, tables_dir):
     """The answer to every question that can be asked of the stored affordability table."""
-    return aff.dashboard_answers(affordability(spark, tables_dir))
+    return aff.dashboard_answers(_serving(spark, tables_dir))
 
 
 def yearly_store_runs(spark, tables_dir, years=(2018, 2019, 2019, 2020)):
@@ -413,19 +435,19 @@ def yearly_store_runs(spark, tables_dir, years=(2018, 2019, 2019, 2020)):
 
 def occupancy_adjusted_coverage(spark, tables_dir):
     """Affordability where coverage counts the nights that each city's listings are booked."""
-    return calendar.occupancy_adjusted_coverage(affordability(spark, tables_dir), _listings(spark, tables_dir),
+    return calendar.occupancy_adjusted_coverage(_serving(spark, tables_dir), _listings(spark, tables_dir),
                                                 read_table(spark, tables_dir, CALENDAR))
 
 
 def monthly_cash_flow(spark, tables_dir):
     """Month by month, the income of each city's typical listing against the cost of owning the home."""
-    return calendar.monthly_cash_flow(affordability(spark, tables_dir), _listings(spark, tables_dir),
+    return calendar.monthly_cash_flow(_serving(spark, tables_dir), _listings(spark, tables_dir),
                                       read_table(spark, tables_dir, CALENDAR))
 
 
 def lookup_table_load(spark, tables_dir):
     """Load the serving table through SQL run by Spark SQL over the stored affordability table."""
-    table = affordability(spark, tables_dir)
+    table = _serving(spark, tables_dir)
     table.createOrReplaceTempView("affordability_serving")
     return spark.sql(
         "SELECT state, city, bedrooms, average, monthly_mortgage, coverage_pct FROM affordability_serving")
@@ -433,22 +455,22 @@ def lookup_table_load(spark, tables_dir):
 
 def top_coverage_cities(spark, tables_dir):
     """Per state, the three city and bedroom rows with the highest coverage."""
-    return aff.top_coverage_cities(affordability(spark, tables_dir))
+    return aff.top_coverage_cities(_serving(spark, tables_dir))
 
 
 def rate_sensitivity_grid(spark, tables_dir):
     """Monthly cost and coverage of every affordability row at rates from 2% to 8%."""
-    return report(loans.rate_sensitivity_grid(affordability(spark, tables_dir)))
+    return report(loans.rate_sensitivity_grid(_serving(spark, tables_dir)))
 
 
 def rate_break_even(spark, tables_dir):
     """Per affordability row, the rate at which thirty nights of rent pay an amortized loan plus tax."""
-    return loans.rate_break_even(affordability(spark, tables_dir))
+    return loans.rate_break_even(_serving(spark, tables_dir))
 
 
 def amortization_schedules(spark, tables_dir):
     """The month-by-month schedule of the loan behind each affordability row."""
-    return loans.amortization_schedules(affordability(spark, tables_dir), RATE_PCT)
+    return loans.amortization_schedules(_serving(spark, tables_dir), RATE_PCT)
 
 
 # Dataset discovery and archives ------------------------------------------------------------
@@ -482,17 +504,20 @@ def colliding_snapshot_names(spark, tables_dir):
     return discovery.colliding_snapshot_names(_manifest(spark, tables_dir))
 
 
+def _statuses(spark, tables_dir, run: str) -> DataFrame:
+    """The status of every fetched object, stored below ``run``."""
+    write_overwrite(archives.archive_checks(read_table(spark, tables_dir, ARCHIVES)), f"{run}/checks")
+    write_overwrite(archives.statuses_from_checks(spark.read.parquet(f"{run}/checks")), f"{run}/status")
+    return spark.read.parquet(f"{run}/status")
+
+
 def _ingest(spark, tables_dir) -> tuple[DataFrame, str]:
     """Run the archive ingest into a fresh run folder: (stored status table, folder of files)."""
-    fetched = read_table(spark, tables_dir, ARCHIVES)
     run = new_run_dir(spark, "ingest_archives")
-    write_overwrite(archives.archive_checks(fetched), f"{run}/checks")
-    write_overwrite(archives.statuses_from_checks(spark.read.parquet(f"{run}/checks")), f"{run}/status")
-    statuses = spark.read.parquet(f"{run}/status")
-    files = f"{run}/files"
-    written = archives.store_archives(fetched, statuses, files)
+    statuses = _statuses(spark, tables_dir, run)
+    written = archives.store_archives(read_table(spark, tables_dir, ARCHIVES), statuses, f"{run}/files")
     write_overwrite(written, f"{run}/written")
-    return statuses, files
+    return statuses, f"{run}/files"
 
 
 def ingest_archives(spark, tables_dir):
@@ -510,10 +535,10 @@ def stored_archive_files(spark, tables_dir):
     """The files the archive ingest stored, listed from storage without reading their content:
     ``(source_file, path, length, modified)``."""
     _, files = _ingest(spark, tables_dir)
-    return file_catalog(spark, files, "*.csv")
+    return file_catalog(spark, files, "*.csv").withColumn("source_file", archives.source_of_stored("source_file"))
 
 
 def unfetched_links(spark, tables_dir):
     """Manifest links with no stored archive yet, with the pages carrying them and their last status."""
-    statuses, _ = _ingest(spark, tables_dir)
+    statuses = _statuses(spark, tables_dir, new_run_dir(spark, "archive_statuses"))
     return discovery.unfetched_links(_manifest(spark, tables_dir), statuses)

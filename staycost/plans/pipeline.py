@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycost.functions.finance import RATE_PCT
@@ -18,7 +18,7 @@ from staycost.operators import report
 from staycost.operators.affordability import affordability
 from staycost.operators.housing import home_value_row_means, state_home_values
 from staycost.operators.listings import city_rates, clean_listings, snapshot_rates
-from staycost.sources.storage import write_append, write_create, write_overwrite
+from staycost.sources.table_store import TableExists, TableStore
 
 YEAR = 2019
 
@@ -43,19 +43,21 @@ class Options:
         return Options(year=year, strip_commas=True, by_state=True, skip_nulls=True, amortized=True)
 
 
-def build_affordability(spark: SparkSession, listings: DataFrame, wide_values: DataFrame, out_root: str,
+def build_affordability(listings: DataFrame, wide_values: DataFrame, store: TableStore,
                         options: Options = Options()) -> DataFrame:
-    """Run the stages into ``out_root`` and return the stored affordability table."""
+    """Run the stages into ``store`` and return the stored affordability table.
+
+    Raises ``TableExists`` before any work if the store has that table.
+    """
+    if store.exists("affordability"):
+        raise TableExists(f"table affordability exists in {store.root}")
     if options.room_type is not None:
         listings = listings.where(F.col("room_type") == F.lit(options.room_type))
-    snaps = snapshot_rates(clean_listings(listings, options.year), strip_commas=options.strip_commas)
-    write_append(snaps, f"{out_root}/snapshot_rates")
-    cities = city_rates(spark.read.parquet(f"{out_root}/snapshot_rates"), by_state=options.by_state)
-    write_overwrite(cities, f"{out_root}/city_rates")
-    homes = state_home_values(home_value_row_means(wide_values, options.year, skip_nulls=options.skip_nulls))
-    write_append(homes, f"{out_root}/state_home_values")
-    table = affordability(spark.read.parquet(f"{out_root}/city_rates"),
-                          spark.read.parquet(f"{out_root}/state_home_values"),
+    store.append("snapshot_rates", snapshot_rates(clean_listings(listings, options.year), strip_commas=options.strip_commas))
+    store.replace("city_rates", city_rates(store.read("snapshot_rates"), by_state=options.by_state))
+    store.append("state_home_values",
+                 state_home_values(home_value_row_means(wide_values, options.year, skip_nulls=options.skip_nulls)))
+    table = affordability(store.read("city_rates"), store.read("state_home_values"),
                           rate_pct=options.rate_pct, amortized=options.amortized, nights=options.nights)
-    write_create(report(table), f"{out_root}/affordability")
-    return spark.read.parquet(f"{out_root}/affordability")
+    store.create("affordability", report(table))
+    return store.read("affordability")

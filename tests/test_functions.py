@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from staycost.functions.names import (
     home_value_bedrooms, path_segment, snapshot_date, snapshot_file_name, snapshot_market, snapshot_month,
     snapshot_year,
 )
-from staycost.functions.numbers import parse_price
+from staycost.functions.numbers import mean_half_up, parse_price
 from staycost.functions.places import (
     city_kept, city_kept_spaced, normalize_bedrooms, normalize_city, normalize_city_spaced,
 )
+from staycost.operators.affordability import affordability
 
 
 def _eval(spark, values, fn, dtype="string"):
@@ -81,3 +83,24 @@ def test_cost_arithmetic(spark):
     assert (row.tax, row.m, row.c) == (Decimal("416.7"), Decimal("918.9"), Decimal("15.3"))
     zero = spark.range(1).select(coverage_pct(F.lit(Decimal("100")), F.lit(Decimal("0.0")))).first()[0]
     assert zero is None
+
+
+@pytest.mark.parametrize("text", ["107860.6", "0.1", "250000.0", "999999999999999999.9", "999999999999999.4", "1234567.8", "-5.5"])
+def test_costs_are_exact_for_any_home_value(spark, text):
+    value, tenth = Fraction(text), lambda exact: Fraction(int(abs(exact) * 10 + Fraction(1, 2)), 10) * (1 if exact >= 0 else -1)
+    tax = tenth(value / 600)
+    monthly = tenth(value * Fraction("0.7231") / 360 + tax)
+    homes = spark.createDataFrame([("CA", 2, Decimal(text))],
+                                  "state string, bedrooms int, house_average decimal(24,1)")
+    cities = spark.createDataFrame([("CA", 2, "Lakemont", Decimal(141))], "state string, bedrooms int, city string, average decimal(20,0)")
+    row = affordability(cities, homes).first()
+    assert (Fraction(row.tax), Fraction(row.monthly_mortgage)) == (tax, monthly)
+    assert row.coverage_pct is None if monthly == 0 else Fraction(row.coverage_pct) == tenth(14100 / monthly)
+
+
+def test_means_are_exact(spark):
+    rows = [(Decimal("0.35"), 7), (Decimal("99999999999999.99"), 3), (Decimal("0.15"), 3), (Decimal("-0.25"), 5), (Decimal("299999.95"), 5999999)]
+    table = spark.createDataFrame(rows, "total decimal(38,2), n long")
+    found = [row.mean for row in table.select(mean_half_up(F.col("total"), F.col("n"), 1).alias("mean")).collect()]
+    exact = [Fraction(total) / n for total, n in rows]
+    assert [Fraction(mean) for mean in found] == [Fraction(int(abs(one) * 10 + Fraction(1, 2)), 10) * (1 if one >= 0 else -1) for one in exact]

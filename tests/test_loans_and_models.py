@@ -118,6 +118,8 @@ def test_price_model_beats_mean_on_held_out_rows(mid_listings):
     features = price_features(mid_listings).withColumn("held_out", F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
     model = fit_price_model(features.where(~F.col("held_out")))
     scored = model.transform(features).select("held_out", "label", "prediction").toPandas()
+    assert scored["prediction"].notna().all()  # rows without a price are predicted too
+    scored = scored[scored["label"].notna()]
     test, train = scored[scored["held_out"]], scored[~scored["held_out"]]
     assert len(test) > 0 and len(train) > len(test)
     model_err = np.mean(np.abs(test["label"] - test["prediction"]))

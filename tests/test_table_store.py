@@ -100,3 +100,21 @@ def test_dashboard_answers(spark, folder):
             expected += [(state, bedrooms, city, True, row["average"], row["monthly_mortgage"], row["coverage_pct"]) for row in found]
             expected += [] if found else [(state, bedrooms, city, False, None, None, None)]
     assert sorted(map(str, expected)) == sorted(str(tuple(row)) for row in jobs.dashboard_answers(spark, folder).collect())
+
+
+def test_options_and_lookups_answer_from_a_lasting_store(spark, folder, tmp_path):
+    expected = {row.state for row in jobs.affordability(spark, folder).collect()}
+    spark.conf.set(jobs.STORE_SETTING, str(tmp_path / "store"))
+    try:
+        assert {row.state for row in jobs.affordability(spark, folder).collect()} == expected
+        # The input tables are not needed any more.
+        assert {row.state for row in jobs.state_options(spark, "nowhere").collect()} == expected
+        assert jobs.dashboard_answers(spark, "nowhere").count() > 0
+        with pytest.raises(TableExists):
+            jobs.affordability(spark, folder)
+        once = jobs.clean_listings(spark, folder).count()
+        assert jobs.clean_listings(spark, folder).count() == once
+        rates = jobs.annual_rate(spark, folder).count()
+        assert jobs.annual_rate(spark, folder).count() == rates + 1
+    finally:
+        spark.conf.unset(jobs.STORE_SETTING)
