@@ -56,12 +56,17 @@ def delete_repeated_runs(documents: DataFrame, id_column: str = "doc_id", text_c
     id or text stay as they are and count no lines. Rows repeated with the same id count once and are all
     treated alike. Lines end at line feeds; empty lines are lines. No documents give no rows.
     """
-    copied = copied_lines(documents, id_column, text_column, lines, words).select(F.col("id").alias("_id"), F.col("copied").alias("_copied"))
-    parts = F.split(text_column, "\n")
-    kept = F.filter(parts, lambda line, at: ~F.array_contains(F.col("_copied"), at))
-    counted = F.col(id_column).isNotNull() & F.col(text_column).isNotNull()
-    return (documents.drop("n_lines", "n_removed").join(copied, F.col(id_column) == F.col("_id"), "left")
-            .withColumn("n_lines", F.when(counted, F.size(parts)).otherwise(0))
-            .withColumn("n_removed", F.coalesce(F.size("_copied"), F.lit(0)))
-            .withColumn(text_column, F.when(F.col("_copied").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n")))
-            .drop("_id", "_copied"))
+    copied = copied_lines(documents, id_column, text_column, lines, words)
+    # The given columns travel in one, so that their names can't clash with those used here.
+    rows = documents.drop("n_lines", "n_removed")
+    rows = rows.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    parts = F.split("text", "\n")
+    # What stands between two deleted lines that follow each other stays.
+    before, after = F.concat(F.array(F.lit(-1)), "copied"), F.concat("copied", F.array(F.size(parts)))
+    kept = F.flatten(F.zip_with(before, after, lambda one, next_one: F.slice(parts, one + 2, next_one - one - 1)))
+    counted = F.col("id").isNotNull() & F.col("text").isNotNull()
+    left = F.when(F.col("copied").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return (rows.join(copied, "id", "left")
+            .select(F.col("row").withField(f"`{text_column}`", left).alias("row"), F.when(counted, F.size(parts)).otherwise(0).alias("n_lines"),
+                    F.coalesce(F.size("copied"), F.lit(0)).alias("n_removed"))
+            .select("row.*", "n_lines", "n_removed"))

@@ -19,10 +19,16 @@ def compare_by_key(keys: DataFrame, rows: DataFrame, compare: Callable[[dict[str
     """Call ``compare`` so that every two rows which share a key meet in one call for that key.
 
     ``keys`` holds pairs ``id, key``, each once, and maybe more columns; ``rows`` has what belongs to
-    an ``id``. A key's rows are dealt into blocks, and each pair of blocks is a call of its own. It
-    gets the columns of both tables and ``side``: where sides differ, only rows of different sides
-    are to be compared (see :func:`to_compare`). Keys with a single row are left out. ``compare``
-    returns the columns of ``schema``, or None.
+    an ``id``. Keys with a single row are left out. See :func:`deal_calls` and :func:`compare_calls`.
+    """
+    return compare_calls(deal_calls(keys), rows, compare, schema)
+
+
+def deal_calls(keys: DataFrame) -> DataFrame:
+    """The calls that each ``id`` of ``keys`` takes part in.
+
+    A key's rows are dealt into blocks, and each pair of blocks, ``_low`` and ``_high``, is a call of its own. Where
+    ``side`` differs in a call of two blocks, rows are to be compared (see :func:`to_compare`).
     """
     sizes = keys.groupBy("key").agg(F.count("*").alias("_size")).where("_size > 1")
     blocks = F.ceil(F.col("_size") / BLOCK_ROWS).cast("int")
@@ -30,10 +36,16 @@ def compare_by_key(keys: DataFrame, rows: DataFrame, compare: Callable[[dict[str
     dealt = keys.join(sizes, "key").select(
         *given, F.pmod(F.xxhash64("id", "key"), blocks).cast("int").alias("_own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"))
-    pair = ["key", "_low", "_high"]
-    met = (dealt.select(*given, F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high"),
+    return dealt.select(*given, F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high"),
                         (F.col("_own") > F.col("_other")).cast("int").alias("side"))
-           .join(rows, "id").repartition(*pair).sortWithinPartitions(*pair))
+
+
+def compare_calls(calls: DataFrame, rows: DataFrame, compare: Callable[[dict[str, np.ndarray]], tuple | None],
+                  schema: str) -> DataFrame:
+    """Call ``compare`` with the columns of ``calls`` and ``rows`` for each ``key, _low, _high``; it returns the columns
+    of ``schema``, or None."""
+    pair = ["key", "_low", "_high"]
+    met = calls.join(rows, "id").repartition(*pair).sortWithinPartitions(*pair)
 
     names = [field.split()[0] for field in schema.split(",")]
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from staycost.llm.words import split_words, window_hashes
 
 #: A block keeps this many low bytes of each hash; the rest follows from its range.
 _HASH_BYTES = 7
+#: Text searched at once for windows, and text whose windows one range of hashes gets.
+_BATCH_BYTES, _RANGE_BYTES = 8 << 20, 16 << 20
 _QUESTIONS = "range int, ids binary, counts binary, hashes binary, places binary"
 _NAMES = ["range", "ids", "counts", "hashes", "places"]
 
@@ -50,7 +53,25 @@ def _packed(ranges, ids: np.ndarray, hashes: np.ndarray, places: np.ndarray) ->
     own, counts = np.unique(ids, return_counts=True)
     low = np.ascontiguousarray(hashes[order]).view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES] if len(hashes) else b""
     return (ranges, own.tobytes(), counts.astype(np.uint32).tobytes(),
-            low.tobytes() if len(hashes) else b"", places[order].tobytes())
+            low.tobytes() if len(hashes) else b"", _pack_places(places[order]))
+
+
+def _pack_places(places: np.ndarray) -> bytes:
+    """Places as differences, all lowest bytes first: the others are mostly zero and are compressed on the way."""
+    return np.ascontiguousarray(np.diff(places, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpack_places(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
+    return np.cumsum(steps, dtype=np.uint32)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch, cut by the size of their texts."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // _BATCH_BYTES
+    bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    return (batch.slice(start, stop - start) for start, stop in zip(bounds, bounds[1:]) if stop > start)
 
 
 def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
@@ -58,11 +79,12 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
 
     ``texts`` has ``id, text``. A document may have several rows.
     """
-    shuffle = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min(20, max(6, (shuffle - 1).bit_length()))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # With 8 bits or more, the range and the other bytes tell all of a hash.
+    bits = min(16, max(8, (size // _RANGE_BYTES).bit_length()))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in _slices(batch)):
             chunks = list(_windows(batch.column(0).to_numpy(), batch.column(1), width))
             if not chunks:
                 continue
@@ -90,7 +112,7 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
         for row in range(len(blocks)):
             own, counts, low, place = (blocks.column(name)[row].as_py() for name in _NAMES[1:])
             entries = np.repeat(np.frombuffer(own, np.int64), np.frombuffer(counts, np.uint32))
-            place = np.frombuffer(place, np.uint32)
+            place = _unpack_places(place)
             if not low:
                 known.append((entries, place))
                 continue
@@ -122,8 +144,7 @@ def cut_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_
     as they are. Rows with equal ids count as one document. No documents give no rows.
     """
     texts = documents.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    found = (repeated_windows(texts, width).groupBy("id").agg(F.collect_list("places").alias("_places"))
-             .withColumnRenamed("id", "_id"))
+    found = (repeated_windows(texts, width).groupBy("id").agg(F.collect_list("places").alias("places")))
 
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, places in columns:
@@ -153,8 +174,10 @@ def cut_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_
                 [pa.array(left, pa.string()), pa.array(words_of, pa.int64()), pa.array(removed, pa.int64())],
                 names=["text", "n_words", "n_removed"])
 
-    result = F.arrow_udf(cut, "text string, n_words long, n_removed long")(F.col(text_column), F.col("_places"))
-    return (documents.drop("n_words", "n_removed").join(found, F.col(id_column) == F.col("_id"), "left")
-            .withColumn("_cut", result)
-            .withColumns({text_column: F.col("_cut.text"), "n_words": F.col("_cut.n_words"), "n_removed": F.col("_cut.n_removed")})
-            .drop("_id", "_places", "_cut"))
+    result = F.arrow_udf(cut, "text string, n_words long, n_removed long")(F.col("text"), F.col("places"))
+    # The given columns travel in one, so that their names can't clash with those used here.
+    rows = documents.drop("n_words", "n_removed")
+    rows = rows.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return (rows.join(found, "id", "left").select("row", result.alias("cut"))
+            .select(F.col("row").withField(f"`{text_column}`", F.col("cut.text")).alias("row"), "cut.n_words", "cut.n_removed")
+            .select("row.*", "n_words", "n_removed"))

@@ -3,7 +3,8 @@
 Shingles are ordered from rare to frequent. Two sets as similar as asked share a shingle among the
 first few of each, their prefixes. Documents with the same prefix and size form one group, which
 joins with others as a whole; then groups are expanded and their members compared, first by small
-parity bitmaps and at last by their texts.
+parity bitmaps and at last by their whole sets. Each comparison returns the edges that connect its
+members, never all pairs.
 
 A bit of a parity bitmap tells whether an odd number of shingles fell on it. Two bitmaps never
 differ in more bits than their sets differ in shingles, so no similar pair is lost.
@@ -17,16 +18,17 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycost.llm.components import connected_components
-from staycost.llm.meetings import compare_by_key, rows_of_ids, to_compare
+from staycost.llm.meetings import compare_by_key, compare_calls, rows_of_ids, to_compare
 from staycost.llm.stored import StoredTable
 from staycost.llm.words import split_words, window_hashes
 
 #: Counters of the frequency sketch, and how many of them a row carries.
-COUNTERS, PART = 1 << 22, 1 << 14
+COUNTERS, PART = 1 << 24, 1 << 16
 #: Bits of the smallest parity bitmap; a larger set has a bit for each shingle at least.
 LEAST_BITS = 2048
 
@@ -41,7 +43,10 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """In how many texts the shingles that fall on each counter occur; its size is fixed."""
+    """In how many texts the shingles that fall on each counter occur, up to 65,535; its size is fixed."""
+
+    def packed(counts: np.ndarray) -> bytes:
+        return zstandard.compress(np.minimum(counts, 65_535).astype(np.uint16).tobytes(), 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int32)
@@ -50,19 +55,18 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
                 np.add.at(total, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
         parts = total.reshape(-1, PART)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(parts)), pa.int32()), pa.array([part.tobytes() for part in parts], pa.binary())],
+            [pa.array(range(len(parts)), pa.int32()), pa.array([packed(part) for part in parts], pa.binary())],
             names=["part", "counts"])
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(counts, dtype=np.int32).astype(np.int64) for counts in group["counts"])
-        total = np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)
-        return pd.DataFrame({"part": group["part"][:1], "counts": [total.tobytes()]})
+        total = sum(np.frombuffer(zstandard.decompress(counts), dtype=np.uint16).astype(np.int64) for counts in group["counts"])
+        return pd.DataFrame({"part": group["part"][:1], "counts": [packed(total)]})
 
     kind = "part int, counts binary"
     parts = texts.mapInArrow(count, kind).groupBy("part").applyInPandas(add, kind).toPandas()
-    out = np.zeros((COUNTERS // PART, PART), dtype=np.int32)
+    out = np.zeros((COUNTERS // PART, PART), dtype=np.uint16)
     for part, counts in zip(parts["part"], parts["counts"]):
-        out[part] = np.frombuffer(counts, dtype=np.int32)
+        out[part] = np.frombuffer(zstandard.decompress(counts), dtype=np.uint16)
     return out.reshape(-1)
 
 
@@ -109,12 +113,16 @@ def describe_sets(texts: DataFrame, counts: np.ndarray, width: int, percent: int
     return texts.mapInArrow(describe, "id long, size long, signature binary, prefix array<long>, bitmap binary")
 
 
-def likely_links(group: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """Pairs of a call's sets to be checked by text.
+#: A found link, or (with ``side`` 0 or 1) the row ``low`` of a call whose links bitmaps can't settle.
+_LIKELY = "low long, high long, key long, _low int, _high int, side int"
+
+
+def likely_links(group: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, ...] | None:
+    """What bitmaps tell about a call's sets; never more rows than twice those of the call.
 
     All pairs that bitmaps can't exclude are candidates. Those whose bitmaps leave practically no
-    doubt connect sets into trees, of which only the edges are returned; of the others, those
-    within one tree can't change a component and are left out.
+    doubt connect sets into trees, of which only the edges are returned. Of the others, those within
+    one tree can't change a component; sets with a pair between trees are returned for :func:`exact_links`.
     """
     once = np.unique(group["id"], return_index=True)[1]  # rows may be repeated
     group = {name: values[once] for name, values in group.items()}
@@ -146,9 +154,46 @@ def likely_links(group: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray
     lost = most.astype(np.float64) ** 2 / (2 * bits)  # pairs of shingles expected to cancel out
     sure = possible & (differ + 2 * np.ceil(lost + 4 * np.sqrt(lost) + 3) <= most)
     left, right, tree = _trees(sure, ids)
-    more_left, more_right = np.nonzero(np.triu(possible & (tree[:, None] != tree[None, :])))
-    left, right = np.array([*left, *more_left], dtype=np.int64), np.array([*right, *more_right], dtype=np.int64)
-    return (np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])) if len(left) else None
+    open_to = (possible & (tree[:, None] != tree[None, :])).any(axis=1)
+    left, right, rest = np.array(left, dtype=np.int64), np.array(right, dtype=np.int64), np.flatnonzero(open_to)
+    edges, size = np.full(len(left), -1), len(left) + len(rest)
+    key, low, high = (np.full(size, group[name][0]) for name in ("key", "_low", "_high"))
+    return (np.concatenate([np.minimum(ids[left], ids[right]), ids[rest]]), np.concatenate([np.maximum(ids[left], ids[right]), ids[rest]]),
+            key, low, high, np.concatenate([edges, group["side"][order][rest]]))
+
+
+def exact_links(group: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """Edges that connect a call's sets as all similar pairs among them do, from the whole sets."""
+    once = np.unique(group["id"], return_index=True)[1]
+    group = {name: values[once] for name, values in group.items()}
+    ids, sets = group["id"], [np.frombuffer(one, dtype=np.uint64) for one in group["shingles"]]
+    sizes = np.array([len(one) for one in sets])
+    column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    rows, shared = np.repeat(np.arange(len(sets)), sizes), times[column] > 1
+    # Shingles of one set only are in no intersection; the others are counted some columns at a time.
+    rows, column = rows[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        own = slice(*np.searchsorted(column, [first, first + 2048]))
+        held = np.zeros((len(sets), 2048), dtype=np.float32)
+        held[rows[own], column[own] - first] = 1
+        common += held @ held.T
+    common = common.astype(np.int64)
+    linked = to_compare(group) & (100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+    left, right, _ = _trees(linked, ids)
+    return (np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])) if left else None
+
+
+def _whole_sets(texts: DataFrame, width: int) -> DataFrame:
+    """``id, shingles`` (packed 64-bit hashes) of texts."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [one.tobytes() for one in shingle_sets(batch.column(1), width)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
+
+    return texts.select("id", "text").mapInArrow(pack, "id long, shingles binary")
 
 
 def _trees(linked: np.ndarray, ids: np.ndarray) -> tuple[list[int], list[int], np.ndarray]:
@@ -223,11 +268,14 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
               .groupBy("n", "which", "check").agg(F.min("key").alias("key")).select("key"))
     meeting = StoredTable(shingles.select("group", "key").join(shared, "key"), "shingle-keys")
     keys = meeting.read().join(members, "group").select("id", "key")
-    pairs = StoredTable(compare_by_key(keys, sets.select("id", "size", "bitmap"), partial(likely_links, percent=percent),
-                                       "low long, high long").distinct(), "shingle-pairs")
-    links = _confirm(pairs.read(), texts, width, percent)
+    likely = StoredTable(compare_by_key(keys, sets.select("id", "size", "bitmap"), partial(likely_links, percent=percent), _LIKELY),
+                         "shingle-pairs")
+    links = _confirm(likely.read().where("side < 0").select("low", "high").distinct(), texts, width, percent)
+    unsettled = likely.read().where("side >= 0").select(F.col("low").alias("id"), "key", "_low", "_high", "side")
+    whole = _whole_sets(rows_of_ids(texts, unsettled.select("id"), "id").join(unsettled.select("id").distinct(), "id", "left_semi"), width)
+    links = links.unionByName(compare_calls(unsettled, whole, partial(exact_links, percent=percent), "low long, high long"))
     components = connected_components(links).withColumnRenamed("node", "_id")
-    for table in (grouped, meeting, pairs):
+    for table in (grouped, meeting, likely):
         table.drop()
     found = copies.join(components, F.col("id") == F.col("_id"), "left").select(
         F.col("signature").alias("_signature"), F.coalesce("component", "id").alias("_component"))

@@ -4,14 +4,18 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
 from staycost.llm import bpe, chat, digest_index, line_runs, packing, passages, shards, shingle_join, toxicity
 from staycost.llm.queries import vocabulary
 from pyspark.sql import functions as F
 
-SCHEMA = "doc_id long, text string, id long, size string"  # the last two clash with names used inside
+# All but the first two clash with names used inside.
+CLASHING = ["id", "size", "key", "at", "copied", "places", "row", "_id", "_key", "_order", "length", "number"]
+SCHEMA = "doc_id long, text string, " + ", ".join(f"{name} string" for name in CLASHING)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -25,7 +29,7 @@ def _documents():
     texts += [text.replace("w1", "x1", 1) for text in texts[:20]]  # near copies
     texts += ["\n".join([*base[k], *base[k + 1]]) for k in range(10)]  # shared passages
     texts += [None, None, "", "", " \n ", "one", "one", "two words", "again\n" * 40, "long " * 20_000]
-    return [(k, text, 7, "x") for k, text in enumerate(texts)]
+    return [(k, text, *CLASHING) for k, text in enumerate(texts)]
 
 
 @pytest.fixture(scope="module")
@@ -212,3 +216,19 @@ def test_a_document_given_twice_stays_once(spark):
     text = " ".join(f"w{k}" for k in range(30))
     table = spark.createDataFrame([(1, text), (1, text), (2, "other words"), (3, text)], "doc_id long, text string")
     assert sorted(map(tuple, drop_near_copies(spark, table, "").collect())) == [(1, text), (2, "other words")]
+
+
+@pytest.mark.parametrize("change", [line_runs.delete_repeated_runs, passages.cut_repeated_passages, lambda rows: shards.shuffle_into_shards(rows, 3)])
+def test_columns_with_any_name_stay(documents, rows, change):
+    found = change(documents)
+    assert found.columns[: len(CLASHING) + 2] == ["doc_id", "text", *CLASHING]
+    assert {tuple(row) for row in found.select(*CLASHING).collect()} == {tuple(CLASHING)} and found.count() == len(rows)
+
+
+def test_long_white_space_has_the_ids_of_the_tokenizers_library():
+    file = vocabulary("byte_bpe_50k.json")
+    coder, expected = packing.ByteBpe(open(file, encoding="utf-8").read()), Tokenizer.from_file(file)
+    expected.no_truncation()
+    for text in (" " * 2_000_000, "\n" * 1_000_000 + "end", "a" + " " * 20_000 + "b\n" + "\t" * 10_000 + "<|endoftext|>" + "　\n" * 9_000 + "!",
+                 " " * 9_999 + "x", "x" + " \x1c" * 10_000):
+        assert np.frombuffer(coder.encode(text), np.uint32).tolist() == expected.encode(text, add_special_tokens=False).ids
