@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycost.llm.memory import giving_back
+
 #: Rows of one block; a call compares two blocks at most.
 BLOCK_ROWS = 512
 _ID_BITS = 1 << 22
@@ -62,7 +64,7 @@ def compare_calls(calls: DataFrame, rows: DataFrame, compare: Callable[[dict[str
         if found:
             yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
 
-    return met.mapInPandas(run, schema)
+    return met.mapInPandas(giving_back(run), schema)
 
 
 def to_compare(group: dict[str, np.ndarray]) -> np.ndarray:

@@ -14,7 +14,7 @@ import json
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycost.llm.memory import giving_back
 from staycost.llm.bpe import WHITE_SPACE, byte_letters
 from staycost.llm.numbering import number_rows
 from staycost.llm.stored import store
@@ -190,6 +191,7 @@ class ByteBpe:
         byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
         ranks = {bytes(map(byte_of.__getitem__, string)): number
                  for string, number in read["model"]["vocab"].items() if string not in special}
+        self._ranks = ranks
         self._encoding = tiktoken.Encoding("bytes", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
         self._special = special
         self._split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
@@ -204,13 +206,18 @@ class ByteBpe:
             return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
 
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        """Takes white space of any length as one piece."""
+        return tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=self._ranks, special_tokens={})
+
     def _encode_spaced(self, text: str) -> list[int]:
         """Ids of a text with long white space: a run is one piece, but for its last character before a word."""
         ids, at = [], 0
         for run in _SPACES.finditer(text):
             stop = run.end() if run.end() == len(text) else run.end() - 1
             ids += self._encoding.encode_ordinary(text[at : run.start()])
-            ids += self._encoding.encode_single_piece(text[run.start() : stop])
+            ids += self._unsplit.encode_ordinary(text[run.start() : stop])
             at = stop
         return ids + self._encoding.encode_ordinary(text[at:])
 
@@ -249,4 +256,4 @@ def token_pieces(documents: DataFrame, vocabulary_file: str, end_id: int, capaci
                     names=["doc_id", "piece", "start", "length", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length int, ids binary")
+        giving_back(cut), "doc_id long, piece int, start long, length int, ids binary")

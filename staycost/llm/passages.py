@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycost.llm.memory import give_back, giving_back
 from staycost.llm.words import split_words, window_hashes
 
 #: A block keeps this many low bytes of each hash; the rest follows from its range.
@@ -108,6 +109,7 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
                 [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))], names=_NAMES)
 
     def answer(blocks: pa.Table) -> pa.Table:
+        give_back()  # what the range before this one needed
         ids, hashes, places, known = [], [], [], []
         for row in range(len(blocks)):
             own, counts, low, place = (blocks.column(name)[row].as_py() for name in _NAMES[1:])
@@ -131,7 +133,7 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
         found = [part.tobytes() for part in np.split(places[order], starts[1:])] if len(own) else []
         return pa.table({"id": pa.array(own, pa.int64()), "places": pa.array(found, pa.binary())})
 
-    return texts.mapInArrow(ask, _QUESTIONS).groupBy("range").applyInArrow(answer, "id long, places binary")
+    return texts.mapInArrow(giving_back(ask), _QUESTIONS).groupBy("range").applyInArrow(answer, "id long, places binary")
 
 
 def cut_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -174,7 +176,7 @@ def cut_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_
                 [pa.array(left, pa.string()), pa.array(words_of, pa.int64()), pa.array(removed, pa.int64())],
                 names=["text", "n_words", "n_removed"])
 
-    result = F.arrow_udf(cut, "text string, n_words long, n_removed long")(F.col("text"), F.col("places"))
+    result = F.arrow_udf(giving_back(cut), "text string, n_words long, n_removed long")(F.col("text"), F.col("places"))
     # The given columns travel in one, so that their names can't clash with those used here.
     rows = documents.drop("n_words", "n_removed")
     rows = rows.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycost.llm.memory import giving_back
 from staycost.llm.components import connected_components
 from staycost.llm.meetings import compare_by_key, compare_calls, rows_of_ids, to_compare
 from staycost.llm.stored import StoredTable
@@ -63,7 +64,7 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
         return pd.DataFrame({"part": group["part"][:1], "counts": [packed(total)]})
 
     kind = "part int, counts binary"
-    parts = texts.mapInArrow(count, kind).groupBy("part").applyInPandas(add, kind).toPandas()
+    parts = texts.mapInArrow(giving_back(count), kind).groupBy("part").applyInPandas(add, kind).toPandas()
     out = np.zeros((COUNTERS // PART, PART), dtype=np.uint16)
     for part, counts in zip(parts["part"], parts["counts"]):
         out[part] = np.frombuffer(zstandard.decompress(counts), dtype=np.uint16)
@@ -110,7 +111,7 @@ def describe_sets(texts: DataFrame, counts: np.ndarray, width: int, percent: int
                      pa.array(prefixes, pa.list_(pa.int64())), pa.array(bitmaps, pa.binary())],
                     names=["id", "size", "signature", "prefix", "bitmap"])
 
-    return texts.mapInArrow(describe, "id long, size long, signature binary, prefix array<long>, bitmap binary")
+    return texts.mapInArrow(giving_back(describe), "id long, size long, signature binary, prefix array<long>, bitmap binary")
 
 
 #: A found link, or (with ``side`` 0 or 1) the row ``low`` of a call whose links bitmaps can't settle.
@@ -193,7 +194,7 @@ def _whole_sets(texts: DataFrame, width: int) -> DataFrame:
             sets = [one.tobytes() for one in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
-    return texts.select("id", "text").mapInArrow(pack, "id long, shingles binary")
+    return texts.select("id", "text").mapInArrow(giving_back(pack), "id long, shingles binary")
 
 
 def _trees(linked: np.ndarray, ids: np.ndarray) -> tuple[list[int], list[int], np.ndarray]:
@@ -236,7 +237,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
                 keep.append(100 * shared >= percent * (len(one) + len(two) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return both.select("low", "high", "low_text", "high_text").mapInArrow(check, "low long, high long")
+    return both.select("low", "high", "low_text", "high_text").mapInArrow(giving_back(check), "low long, high long")
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

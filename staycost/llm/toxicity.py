@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycost.llm.memory import giving_back
+
 #: Most labelled texts of each class that training reads; they are chosen by a hash of their id.
 TRAINING_TEXTS = 1500
 WINDOW_WORDS = 4
@@ -161,4 +163,4 @@ def toxicity(text: Column, detector: Detector) -> Column:
             sums = np.array([weights[0] + float(np.dot(weights[1:], share)) for share in shares])
             yield pd.Series(1 / (1 + np.exp(-np.clip(sums, -30, 30))), dtype="float64")
 
-    return F.pandas_udf(score, "double")(text)
+    return F.pandas_udf(giving_back(score), "double")(text)
