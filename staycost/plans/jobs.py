@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from staycost.functions.finance import RATE_PCT
 from staycost.operators import affordability as aff
-from staycost.operators import archives, calendar, discovery, history, housing, listings, loans, markets, modeling, quality, rates
+from staycost.operators import (
+    archives, calendar, discovery, drilldown, forecast, history, housing, listings, loans, markets, markups, modeling, quality, rates, spelling,
+    supply,
+)
 from staycost.operators import report
 from staycost.plans.pipeline import Options, build_affordability
 from staycost.plans.yearly import RUN_LOG, yearly_run
@@ -170,6 +173,34 @@ def host_listing_counts(spark, tables_dir):
     return markets.host_listing_counts(_listings(spark, tables_dir))
 
 
+def price_drilldown(spark, tables_dir):
+    """Nightly prices by market, bedrooms and room type, with every subtotal."""
+    return drilldown.price_drilldown(_listings(spark, tables_dir))
+
+
+def night_price_markups(spark, tables_dir):
+    """The price asked for each night beside the price its listing last showed before it."""
+    return markups.night_price_markups(read_table(spark, tables_dir, CALENDAR), _listings(spark, tables_dir))
+
+
+def trailing_year_supply(spark, tables_dir):
+    """Different listings and hosts of each market over the past twelve months, from stored monthly summaries."""
+    store = _store(spark, "trailing_year_supply")
+    store.replace("market_summaries", supply.monthly_summaries(_listings(spark, tables_dir)))
+    return supply.trailing_supply(store.read("market_summaries"))
+
+
+def misspelled_cities(spark, tables_dir):
+    """Rare city spellings with the city they most likely mean."""
+    return spelling.misspelled_cities(_listings(spark, tables_dir))
+
+
+def market_price_forecast(spark, tables_dir):
+    """Forecast and actual mean price of each market for the months of 2020, from the years before."""
+    monthly = _stored(spark, forecast.monthly_prices(_listings(spark, tables_dir)), "monthly_prices", write_overwrite)
+    return forecast.market_price_forecast(monthly)
+
+
 def market_price_index(spark, tables_dir):
     """Monthly nightly price index per market with the bedroom and room-type mix held fixed."""
     cells = _stored(spark, markets.market_price_cells(_listings(spark, tables_dir)), "market_price_cells",

@@ -1,4 +1,4 @@
-"""Listing histories and booked nights against plain Python over whole tables and made-up rows."""
+"""Listing histories, nights, subtotals and spellings against plain Python over whole tables and made-up rows."""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ import calendar
 import datetime as dt
 import os
 import re
-from collections import defaultdict
+import statistics
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from staycost.operators import history
+from staycost.operators import history, spelling, supply
 from staycost.plans import jobs
 
 
@@ -153,3 +154,98 @@ def test_monthly_cash_flow(spark, folder):
                 expected.append((row.state, row.bedrooms, row.city, month, len(nights), len(paid), income, row.monthly_mortgage, net))
     assert expected
     _same(jobs.monthly_cash_flow(spark, folder).collect(), expected)
+
+
+def test_markups_over_the_last_shown_price(spark, folder):
+    asked, shown = {}, defaultdict(dict)
+    for row in sorted(_rows(folder, "listing_calendar", None), key=lambda row: (str(_file_date(row["source_file"])), row["source_file"])):
+        if _date(row["date"]) and _file_date(row["source_file"]):
+            asked[row["listing_id"], _date(row["date"])] = _price(row["price"])
+    for row in sorted(_rows(folder, "listing_snapshots", ["source_file", "id", "price"]), key=lambda row: row["source_file"]):
+        if made := _file_date(row["source_file"]):
+            shown[row["id"]][made] = _price(row["price"])
+    expected = []
+    for (listing, night), price in asked.items():
+        day = max((day for day in shown[listing] if day < night), default=None)
+        listed = shown[listing].get(day)
+        expected.append((listing, night, day, price, listed, 100 * float(price - listed) / float(listed) if listed and price is not None else None))
+    _same(jobs.night_price_markups(spark, folder).collect(), expected)
+
+
+def test_prices_of_every_level(spark, folder):
+    rows = {}
+    for row in _rows(folder, "listing_snapshots", ["source_file", "id", "bedrooms", "room_type", "price"]):
+        if re.match("[^_]*_2019-[0-9]+", row["source_file"]):
+            rows[row["source_file"], row["id"]] = (row["source_file"].split("_")[0], _bedrooms(row["bedrooms"]), row["room_type"], _price(row["price"]))
+    groups = defaultdict(list)
+    names = ("market", "bedrooms", "room_type")
+    for (_, listing), (*values, price) in rows.items():
+        for mask in range(8):
+            used = [bool(mask >> at & 1) for at in range(3)]
+            level = ",".join(name for name, use in zip(names, used) if use) or "all"
+            groups[level, *(value if use else None for value, use in zip(values, used))].append((listing, price))
+    expected = []
+    for key, found in groups.items():
+        prices = [price for _, price in found if price is not None]
+        expected.append((*key, len(found), len({listing for listing, _ in found}), len(prices), float(sum(prices)) / len(prices) if prices else None,
+                         float(statistics.median(prices)) if prices else None))
+    _same(jobs.price_drilldown(spark, folder).collect(), expected)
+
+
+def test_supply_of_the_trailing_year(spark, folder):
+    ids = defaultdict(lambda: (set(), set()))
+    for row in _rows(folder, "listing_snapshots", ["source_file", "id", "host_id"]):
+        if found := re.match("([^_]*)_([0-9]+)-([0-9]+)", row["source_file"]):
+            listings, hosts = ids[found[1], int(found[2]) * 12 + int(found[3])]
+            listings.add(row["id"])
+            hosts.update([row["host_id"]] if row["host_id"] is not None else [])
+    found = jobs.trailing_year_supply(spark, folder).collect()
+    assert len(found) == len(ids)
+    for row in found:
+        at = row.year * 12 + row.month
+        for number, part in ((row.listings, 0), (row.hosts, 1)):
+            exact = len(set().union(*(ids[row.market, month][part] for month in range(at - 11, at + 1) if (row.market, month) in ids)))
+            assert abs(number - exact) <= 0.02 * exact
+
+
+def test_sketches_of_many_ids_stay_close(spark):
+    rows = spark.range(600_000).selectExpr("concat('m_2019-0', 1 + id % 3, '-01_x.csv') AS source_file", "id % 500000 AS id", "id % 90000 AS host_id")
+    last = supply.trailing_supply(supply.monthly_summaries(rows)).where("month = 3").first()
+    assert abs(last.listings - 500_000) <= 10_000 and abs(last.hosts - 90_000) <= 1_800
+
+
+def _misspellings(cities):
+    """Every pair of a state's spellings compared."""
+    sizes = Counter((state.strip().upper(), city.strip().lower()) for state, city in cities if state is not None and city is not None)
+    sizes = {key: n for key, n in sizes.items() if any(map(str.isalpha, key[1]))}
+
+    def edits(text):
+        """Each text with one character taken out, as a pair of its parts."""
+        return {(text[:at], text[at + 1 :]) for at in range(len(text))}
+
+    def close(a, b):
+        if a == b or any(one + two == b for one, two in edits(a)) or any(one + two == a for one, two in edits(b)) or edits(a) & edits(b):
+            return True
+        return len(a) == len(b) and any(a[:at] + a[at + 1] + a[at] + a[at + 2 :] == b for at in range(len(a) - 1))
+
+    folded = {key: spelling.without_marks(key[1]) for key in sizes}
+    near = {key: [other for other in sizes if other[0] == key[0] and other != key and sizes[other] >= 10 * n and close(folded[key], folded[other])]
+            for key, n in sizes.items() if len(key[1]) >= 5}
+    near = {key: others for key, others in near.items() if others}
+    return {(*key, sizes[key], min(((-sizes[other], other[1]) for other in others if other not in near), default=(0, None))[1])
+            for key, others in near.items()}
+
+
+def test_misspelled_cities(spark, folder):
+    rows = [(row["state"], row["city"]) for row in _rows(folder, "listing_snapshots", ["state", "city"])]
+    assert {tuple(row) for row in jobs.misspelled_cities(spark, folder).collect()} == _misspellings(rows)
+
+
+def test_planted_misspellings(spark):
+    # Made-up spellings of each kind of error, and a chain whose middle is a misspelling itself.
+    rows = [("CA", "Lakemont")] * 1000 + [("ca ", name) for name in
+            ("Lakemnot", "lakemon", "lakemontt", "LAKEMÔNT", "lakemunt", "kalemont", "lak emont", "Lak")] + [("OR", "lakemunt"), (None, "lakemunt"), ("CA", "12345")]
+    rows += [("CA", "lakemonts")] * 50 + [("CA", "lakemontsy")] * 2 + [("CA", None)]
+    found = {tuple(row) for row in spelling.misspelled_cities(spark.createDataFrame(rows, "state string, city string")).collect()}
+    assert found == _misspellings(rows)
+    assert ("CA", "lakemnot", 1, "lakemont") in found and ("CA", "lakemontsy", 2, None) in found and len(found) == 8

@@ -4,12 +4,14 @@ exact or held-out figures."""
 from __future__ import annotations
 
 import math
+import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staycost.operators import forecast
 from staycost.operators.listings import city_price_quantiles, clean_listings, priced_city_rows
 from staycost.operators.loans import amortization_schedules, rate_break_even, rate_sensitivity_grid
 from staycost.operators.modeling import (
@@ -125,3 +127,19 @@ def test_price_model_beats_mean_on_held_out_rows(mid_listings):
     model_err = np.mean(np.abs(test["label"] - test["prediction"]))
     mean_err = np.mean(np.abs(test["label"] - train["label"].mean()))
     assert model_err < 0.8 * mean_err
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_price_forecast_beats_the_last_price(spark, sf):
+    monthly = forecast.monthly_prices(read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], sf), "listing_snapshots")).persist()
+    found = forecast.market_price_forecast(monthly).toPandas()
+    past = monthly.where("year < 2020").toPandas().sort_values(["year", "month"]).groupby("market")["price"].last()
+    assert len(found) == 12 * len(past) and found["forecast"].notna().all()
+    known = found[found["actual"].notna()]
+    last = known["market"].map(past)
+    assert np.mean(np.abs(known["forecast"] - known["actual"])) < 0.8 * np.mean(np.abs(last - known["actual"]))
+    # Later rows change nothing.
+    without = forecast.market_price_forecast(monthly.where("year < 2020")).toPandas()
+    assert without["actual"].isna().all()
+    both = found.merge(without, on=["market", "month"])
+    assert np.allclose(both["forecast_x"], both["forecast_y"], rtol=1e-12)
