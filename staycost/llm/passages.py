@@ -22,7 +22,7 @@ from staycost.llm.words import split_words, window_hashes
 #: A block keeps this many low bytes of each hash; the rest follows from its range.
 _HASH_BYTES = 7
 #: Text searched at once for windows, and text whose windows one range of hashes gets.
-_BATCH_BYTES, _RANGE_BYTES = 8 << 20, 16 << 20
+_BATCH_BYTES, _RANGE_BYTES = 4 << 20, 16 << 20
 _QUESTIONS = "range int, ids binary, counts binary, hashes binary, places binary"
 _NAMES = ["range", "ids", "counts", "hashes", "places"]
 
@@ -53,18 +53,20 @@ def _packed(ranges, ids: np.ndarray, hashes: np.ndarray, places: np.ndarray) ->
     order = np.argsort(ids, kind="stable")
     own, counts = np.unique(ids, return_counts=True)
     low = np.ascontiguousarray(hashes[order]).view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES] if len(hashes) else b""
-    return (ranges, own.tobytes(), counts.astype(np.uint32).tobytes(),
-            low.tobytes() if len(hashes) else b"", _pack_places(places[order]))
+    return (ranges, _pack(own), _pack(counts.astype(np.uint32)),
+            low.tobytes() if len(hashes) else b"", _pack(places[order]))
 
 
-def _pack_places(places: np.ndarray) -> bytes:
-    """Places as differences, all lowest bytes first: the others are mostly zero and are compressed on the way."""
-    return np.ascontiguousarray(np.diff(places, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T).tobytes()
+def _pack(values: np.ndarray) -> bytes:
+    """Integers as differences, all lowest bytes first: the others are mostly zero and are compressed on the way."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
 
-def _unpack_places(packed: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
-    return np.cumsum(steps, dtype=np.uint32)
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind)[:, 0]
+    return np.cumsum(steps, dtype=kind)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -113,8 +115,8 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
         ids, hashes, places, known = [], [], [], []
         for row in range(len(blocks)):
             own, counts, low, place = (blocks.column(name)[row].as_py() for name in _NAMES[1:])
-            entries = np.repeat(np.frombuffer(own, np.int64), np.frombuffer(counts, np.uint32))
-            place = _unpack_places(place)
+            entries = np.repeat(_unpack(own, np.int64), _unpack(counts, np.uint32))
+            place = _unpack(place, np.uint32)
             if not low:
                 known.append((entries, place))
                 continue
