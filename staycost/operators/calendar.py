@@ -19,7 +19,7 @@ NIGHTS_A_MONTH = 30
 
 
 def listing_nights(calendar: DataFrame, year: int = YEAR) -> DataFrame:
-    """``listing_id, night, booked, price`` for each night of ``year``, from the latest calendar that holds it.
+    """``listing_id, night, source_file, booked, price`` for each night of ``year``, from the latest calendar that holds it.
 
     Of files with one date the one with the greatest name counts. Rows that don't say whether the night is taken, nights that are no
     date and files without a date are left out. ``price`` is NULL if unreadable.
@@ -30,7 +30,7 @@ def listing_nights(calendar: DataFrame, year: int = YEAR) -> DataFrame:
         F.struct(snapshot_date("source_file").alias("file_date"), "source_file", (F.col("available") == "f").alias("booked"),
                  parse_price("price", strip_commas=True).alias("price")).alias("row"))
     latest = rows.where("night IS NOT NULL AND row.file_date IS NOT NULL").groupBy("listing_id", "night").agg(F.max("row").alias("row"))
-    return latest.select("listing_id", "night", "row.booked", "row.price")
+    return latest.select("listing_id", "night", "row.source_file", "row.booked", "row.price")
 
 
 def city_listings(listings: DataFrame, year: int = YEAR) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from staycost.functions.finance import RATE_PCT
 from staycost.operators import affordability as aff
 from staycost.operators import (
-    archives, calendar, discovery, drilldown, forecast, history, housing, listings, loans, markets, markups, modeling, quality, rates, spelling,
-    supply,
+    archives, calendar, discovery, drilldown, forecast, history, housing, indicators, listings, loans, markets, markups, modeling, ownership,
+    quality, rates, spelling, supply,
 )
 from staycost.operators import report
 from staycost.plans.pipeline import Options, build_affordability
@@ -24,7 +24,7 @@ from staycost.sources.storage import (
 )
 from staycost.sources.table_store import TableStore
 from staycost.sources.tables import (
-    ARCHIVES, CALENDAR, HOME_VALUES, INDEX_PAGES, LISTINGS, RATES, new_run_dir, read_table,
+    ARCHIVES, CALENDAR, HOME_VALUES, INDEX_PAGES, INDICATORS, LISTINGS, RATES, REGIONS, TAXES, new_run_dir, read_table,
 )
 
 YEAR = 2019
@@ -201,6 +201,25 @@ def market_price_forecast(spark, tables_dir):
     return forecast.market_price_forecast(monthly)
 
 
+def economic_sensitivity(spark, tables_dir):
+    """The economic indicators that each market's prices follow, with the delay, correlation and slope."""
+    monthly = _stored(spark, forecast.monthly_prices(_listings(spark, tables_dir)), "monthly_prices", write_overwrite)
+    return indicators.economic_sensitivity(monthly, read_table(spark, tables_dir, INDICATORS))
+
+
+def local_ownership_cost(spark, tables_dir):
+    """Each market's nightly rate beside the cost of owning a home in its own regions."""
+    return ownership.local_ownership_cost(_listings(spark, tables_dir), _homes(spark, tables_dir), read_table(spark, tables_dir, REGIONS),
+                                          read_table(spark, tables_dir, TAXES))
+
+
+def thirty_year_outlook(spark, tables_dir):
+    """What hosting may bring in over a thirty-year loan, and the chance that it pays for the home."""
+    return ownership.thirty_year_outlook(
+        local_ownership_cost(spark, tables_dir), ownership.booked_shares(read_table(spark, tables_dir, CALENDAR)),
+        ownership.yearly_steps(_listings(spark, tables_dir)))
+
+
 def market_price_index(spark, tables_dir):
     """Monthly nightly price index per market with the bedroom and room-type mix held fixed."""
     cells = _stored(spark, markets.market_price_cells(_listings(spark, tables_dir)), "market_price_cells",

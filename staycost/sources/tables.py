@@ -17,6 +17,9 @@ LISTINGS = "listing_snapshots"
 CALENDAR = "listing_calendar"
 HOME_VALUES = "home_value_rows"
 RATES = "mortgage_rates"
+REGIONS = "market_regions"
+TAXES = "property_taxes"
+INDICATORS = "economic_indicators"
 INDEX_PAGES = "index_pages"
 ARCHIVES = "fetched_archives"
 

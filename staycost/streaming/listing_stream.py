@@ -18,13 +18,16 @@ FILES_PER_BATCH = 50
 
 
 def landed_files(spark: SparkSession, landing_dir: str, schema: StructType,
-                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream of the Parquet files landing in ``landing_dir``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+                 files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Stream of the Parquet files landing in ``landing_dir``, oldest first; without ``files_per_batch`` all at once."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
-def _run(writer) -> StreamingQuery:
+def run_to_end(writer) -> StreamingQuery:
+    """Process everything that has landed, then stop."""
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -43,7 +46,7 @@ def clean_listings_stream(spark: SparkSession, landing_dir: str, schema: StructT
     cleaned = clean_listings(landed_files(spark, landing_dir, schema), year)
     writer = (cleaned.writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint_dir).partitionBy("year", "month", "source_file"))
-    return _run(writer)
+    return run_to_end(writer)
 
 
 # What every batch adds to the groups of snapshot_rates: sums that can be added up in any order.
@@ -92,7 +95,7 @@ def snapshot_rates_stream(spark: SparkSession, landing_dir: str, schema: StructT
             on_batch()
 
     stream = landed_files(spark, landing_dir, schema)
-    return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
+    return run_to_end(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir))
 
 
 def refresh_city_rates(spark: SparkSession, sums_dir: str, store: TableStore) -> None:
