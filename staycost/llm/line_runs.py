@@ -59,13 +59,14 @@ def delete_repeated_runs(documents: DataFrame, id_column: str = "doc_id", text_c
     copied = copied_lines(documents, id_column, text_column, lines, words)
     # The given columns travel in one, so that their names can't clash with those used here.
     rows = documents.drop("n_lines", "n_removed")
-    rows = rows.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    parts = F.split("text", "\n")
+    rows = rows.select(F.struct("*").alias("row"), F.col(id_column).alias("id"))
+    text = F.col("row").getField(text_column)
+    parts = F.split(text, "\n")
     # What stands between two deleted lines that follow each other stays.
     before, after = F.concat(F.array(F.lit(-1)), "copied"), F.concat("copied", F.array(F.size(parts)))
     kept = F.flatten(F.zip_with(before, after, lambda one, next_one: F.slice(parts, one + 2, next_one - one - 1)))
-    counted = F.col("id").isNotNull() & F.col("text").isNotNull()
-    left = F.when(F.col("copied").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    counted = F.col("id").isNotNull() & text.isNotNull()
+    left = F.when(F.col("copied").isNull(), text).otherwise(F.array_join(kept, "\n"))
     return (rows.join(copied, "id", "left")
             .select(F.col("row").withField(f"`{text_column}`", left).alias("row"), F.when(counted, F.size(parts)).otherwise(0).alias("n_lines"),
                     F.coalesce(F.size("copied"), F.lit(0)).alias("n_removed"))

@@ -1,4 +1,4 @@
-"""Memory that Python workers give back between tasks."""
+"""Memory of Python workers: what a batch of texts takes, and what they give back between tasks."""
 
 from __future__ import annotations
 
@@ -7,6 +7,21 @@ from collections.abc import Callable, Iterator
 from functools import wraps
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+#: Texts handed to a Python worker at once. A single longer text comes alone.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python workers in batches of ``BATCH_BYTES``, or what it has set if that is less.
+
+    By the usual number of rows alone, a batch of long texts takes more memory than all that is done with it, on both sides.
+    """
+    given = spark.conf.get(_BATCH_SETTING, None) or ""
+    if not given.isdigit() or not 0 < int(given) <= BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
 def give_back() -> None:

@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycost.llm.memory import giving_back
+from staycost.llm.memory import giving_back, limit_batches
 from staycost.llm.bpe import WHITE_SPACE, byte_letters
 from staycost.llm.numbering import number_rows
 from staycost.llm.stored import store
@@ -235,6 +235,7 @@ def token_pieces(documents: DataFrame, vocabulary_file: str, end_id: int, capaci
     ``end_id``; null is read as empty. All pieces of a cut document hold ``capacity`` tokens, but for the
     first, which may be shorter.
     """
+    limit_batches(documents.sparkSession)
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = file.read()
     end = np.uint32(end_id).tobytes()

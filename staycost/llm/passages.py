@@ -16,13 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycost.llm.memory import give_back, giving_back
+from staycost.llm.memory import BATCH_BYTES, give_back, giving_back, limit_batches
 from staycost.llm.words import split_words, window_hashes
 
 #: A block keeps this many low bytes of each hash; the rest follows from its range.
 _HASH_BYTES = 7
-#: Text searched at once for windows, and text whose windows one range of hashes gets.
-_BATCH_BYTES, _RANGE_BYTES = 8 << 20, 16 << 20
+#: Text whose windows one range of hashes gets.
+_RANGE_BYTES = 16 << 20
 _QUESTIONS = "range int, ids binary, counts binary, hashes binary, places binary"
 _NAMES = ["range", "ids", "counts", "hashes", "places"]
 
@@ -70,9 +70,9 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of a batch, cut by the size of their texts."""
+    """Consecutive rows of a batch, cut by the size of their texts if it is far over the limit."""
     sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // _BATCH_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // (2 * BATCH_BYTES)
     bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
     return (batch.slice(start, stop - start) for start, stop in zip(bounds, bounds[1:]) if stop > start)
 
@@ -82,6 +82,7 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
 
     ``texts`` has ``id, text``. A document may have several rows.
     """
+    limit_batches(texts.sparkSession)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # With 8 bits or more, the range and the other bytes tell all of a hash.
     bits = min(16, max(8, (size // _RANGE_BYTES).bit_length()))
@@ -178,10 +179,10 @@ def cut_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_
                 [pa.array(left, pa.string()), pa.array(words_of, pa.int64()), pa.array(removed, pa.int64())],
                 names=["text", "n_words", "n_removed"])
 
-    result = F.arrow_udf(giving_back(cut), "text string, n_words long, n_removed long")(F.col("text"), F.col("places"))
+    result = F.arrow_udf(giving_back(cut), "text string, n_words long, n_removed long")(F.col("row").getField(text_column), F.col("places"))
     # The given columns travel in one, so that their names can't clash with those used here.
     rows = documents.drop("n_words", "n_removed")
-    rows = rows.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = rows.select(F.struct("*").alias("row"), F.col(id_column).alias("id"))
     return (rows.join(found, "id", "left").select("row", result.alias("cut"))
             .select(F.col("row").withField(f"`{text_column}`", F.col("cut.text")).alias("row"), "cut.n_words", "cut.n_removed")
             .select("row.*", "n_words", "n_removed"))

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycost.llm.memory import giving_back
+from staycost.llm.memory import giving_back, limit_batches
 from staycost.llm.components import connected_components
 from staycost.llm.meetings import compare_by_key, compare_calls, rows_of_ids, to_compare
 from staycost.llm.stored import StoredTable
@@ -250,6 +250,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     have no shingles and link with nothing. Equal sets are compared once. Ids must not be null or repeated with other texts.
     Other columns are ignored; no documents give no rows.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     counts = shingle_counts(texts.select("text"), width)
     described = StoredTable(describe_sets(texts, counts, width, percent), "shingle-sets")

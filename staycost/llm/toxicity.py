@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycost.llm.memory import giving_back
+from staycost.llm.memory import giving_back, limit_batches
 
 #: Most labelled texts of each class that training reads; they are chosen by a hash of their id.
 TRAINING_TEXTS = 1500
@@ -113,6 +113,7 @@ def train(labelled: DataFrame, documents: DataFrame) -> Detector:
     At most ``TRAINING_TEXTS`` texts of each class are read to the driver. Without both classes the detector knows only
     the share of toxic labels.
     """
+    limit_batches(documents.sparkSession)
     known = labelled.where("toxic IN (0, 1)").select("doc_id", "toxic").distinct()
     totals = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     if len(totals) < 2:

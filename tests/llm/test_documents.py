@@ -5,11 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
-from staycost.llm import bpe, chat, digest_index, line_runs, packing, passages, shards, shingle_join, toxicity
+from staycost.llm import bpe, chat, digest_index, line_runs, memory, packing, passages, shards, shingle_join, toxicity
 from staycost.llm.queries import vocabulary
 from pyspark.sql import functions as F
 
@@ -232,3 +233,10 @@ def test_long_white_space_has_the_ids_of_the_tokenizers_library():
     for text in (" " * 2_000_000, "\n" * 1_000_000 + "end", "a" + " " * 20_000 + "b\n" + "\t" * 10_000 + "<|endoftext|>" + "　\n" * 9_000 + "!",
                  " " * 9_999 + "x", "x" + " \x1c" * 10_000):
         assert np.frombuffer(coder.encode(text), np.uint32).tolist() == expected.encode(text, add_special_tokens=False).ids
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    memory.limit_batches(spark)
+    rows = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), F.lit(20_000)).alias("text"))
+    sizes = rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [batch.nbytes]}) for batch in batches), "size long").collect()
+    assert len(sizes) >= 7 and max(row.size for row in sizes) <= memory.BATCH_BYTES + 100_000
