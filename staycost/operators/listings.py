@@ -43,6 +43,8 @@ def clean_listings(listings: DataFrame, year: int | None = YEAR, drop_blank_pric
     ``drop_blank_price`` also drops rows whose price is empty or white space (NULL stays).
     """
     stamped = [c for c in ("year", "month") if c in listings.columns]
+    if year is not None and not stamped:
+        listings = listings.where(F.col("source_file").contains(str(year)))  # reaches the scan; the exact test follows
     out = stamp_period(listings.select("source_file", *ANALYSIS_COLUMNS, *stamped))
     cond = F.col("year").isNotNull() & F.col("month").isNotNull()
     if year is not None:

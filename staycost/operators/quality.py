@@ -82,49 +82,41 @@ def market_month_counts(listings: DataFrame) -> DataFrame:
         snapshot_year("source_file").alias("year"), snapshot_month("source_file").alias("month"),
         parse_price("price").isNotNull().cast("long").alias("priced"),
     ).where(F.col("year").isNotNull() & F.col("month").isNotNull())
-    # Market, year and month follow from the file, so one partial row per (file, id) is exact.
-    per_listing = rows.groupBy("market", "year", "month", "source_file", "id").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("priced").alias("priced"))
-    grouped = per_listing.groupBy("market", "year", "month").agg(
-        F.count_distinct("source_file").alias("files"), F.sum("rows").alias("rows"),
-        F.count_distinct("id").alias("listings"), F.sum("priced").alias("priced"))
-    return grouped.select("market", "year", "month", "files", "rows", "listings", "priced")
-
-
-def distinct_listings_approx(listings: DataFrame, rsd: float | None = None) -> DataFrame:
-    """Distinct listing ids per market and year.
-
-    By default the count is exact: distinct ``(market, year, id)`` keys are combined before the
-    shuffle and counted after it, which keeps the error bound at zero even for small markets
-    where a sketch can be off by one id. With ``rsd`` a HyperLogLog++ sketch of that relative
-    standard error is used instead: a fixed-size state per group, merged across tasks.
+    period = ["market", "year", "month"]
+    # Listings and files are told apart each on its own: two distinct counts in one step would copy every row.
+    per_listing = rows.groupBy(*period, "id").agg(F.count(F.lit(1)).alias("rows"), F.sum("priced").alias("priced"))
+    per_listing = per_listing.select(*period, F.lit(0).alias("files"), "rows", F.col("id").isNotNull().cast("int").alias("listings"), "priced")
+    per_file = rows.select(*period, "source_file").distinct().select(
+        *period, F.lit(1).alias("files"), F.lit(0).alias("rows"), F.lit(0).alias("listings"), F.lit(0).alias("priced"))
+    return per_listing.unionByName(per_file).groupBy(*period).agg(
+        *[F.sum(name).alias(name) for name in ("files", "rows", "listings", "priced")])
+
+
+def distinct_listings_approx(listings: DataFrame, lg_size: int = 16) -> DataFrame:
+    """Distinct listing ids per market and year, from one sketch of at most ``2 ** lg_size`` bytes each.
+
+    Tasks send sketches instead of ids. By default, counts up to some thousands are exact, and larger ones
+    have a standard error of 0.4 %.
     """
     rows = listings.select(snapshot_market("source_file").alias("market"),
                            snapshot_year("source_file").alias("year"), "id").where(F.col("year").isNotNull())
-    if rsd is not None:
-        return rows.groupBy("market", "year").agg(F.approx_count_distinct("id", rsd).alias("listings"))
-    keys = rows.select("market", "year", "id").distinct()
-    return keys.groupBy("market", "year").agg(F.count(F.lit(1)).alias("listings"))
+    sketches = rows.groupBy("market", "year").agg(F.hll_sketch_agg("id", lg_size).alias("ids"))
+    return sketches.select("market", "year", F.hll_sketch_estimate("ids").alias("listings"))
 
 
 def listing_lifecycle(listings: DataFrame) -> DataFrame:
     """Per listing: market of its earliest snapshot, first and last snapshot dates, number of
     distinct snapshot files and of markets.
 
-    Copies of a listing within one file are combined before the first shuffle, so an id that
-    holds many rows sends at most one row per file and task. The per-file rows are then
-    partitioned by id once, and the two aggregation levels after it reuse that partitioning.
+    One shuffle: each task first combines its rows of a listing, whose sets hold a file's name once
+    however often the listing is repeated.
     """
     rows = listings.select("id", "source_file", snapshot_market("source_file").alias("market"),
                            snapshot_date("source_file").alias("d")).where(F.col("d").isNotNull())
-    per_file = rows.groupBy("id", "market", "source_file").agg(F.min("d").alias("d")).repartition("id")
-    per_market = per_file.groupBy("id", "market").agg(
-        F.count(F.lit(1)).alias("files"), F.min("d").alias("first_d"), F.max("d").alias("last_d"))
-    per_id = per_market.groupBy("id").agg(
-        F.min_by("market", F.struct("first_d", "market")).alias("market"),
-        F.min("first_d").alias("first_seen"), F.max("last_d").alias("last_seen"),
-        F.sum("files").alias("snapshots"), F.count(F.lit(1)).alias("markets"))
-    return per_id.select("id", "market", "first_seen", "last_seen", "snapshots", "markets")
+    return rows.groupBy("id").agg(
+        F.min(F.struct("d", "market"))["market"].alias("market"), F.min("d").alias("first_seen"), F.max("d").alias("last_seen"),
+        F.size(F.collect_set("source_file")).cast("long").alias("snapshots"),
+        F.size(F.collect_set("market")).cast("long").alias("markets"))
 
 
 # Reference SQL (DuckDB, over the input tables as views) stating what the jobs above return.

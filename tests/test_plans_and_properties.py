@@ -5,11 +5,14 @@ from __future__ import annotations
 import contextlib
 import io
 import random
+import re
 import string
 
+import pytest
 from pyspark.sql import functions as F
 
 from staycost.functions.places import city_kept, normalize_city, raw_city_acceptable
+from staycost.operators import quality
 from staycost.operators.affordability import affordability
 from staycost.operators.housing import home_value_row_means, state_home_values
 from staycost.operators.listings import city_rates, clean_listings, snapshot_rates
@@ -42,6 +45,28 @@ def test_listing_scan_reads_only_needed_columns(spark, small_dir):
     assert "description" not in plan and "host_id" not in plan
 
 
+def test_year_reaches_the_scan(spark, small_dir):
+    plan = _plan(clean_listings(read_table(spark, small_dir, "listing_snapshots"), 2019))
+    assert "StringContains(source_file,2019)" in plan
+
+
+@pytest.mark.parametrize("job, shuffles", [
+    (quality.listing_lifecycle, 1), (quality.distinct_listings_approx, 1), (quality.market_month_counts, 3)])
+def test_each_count_shuffles_partial_results_only(spark, small_dir, job, shuffles):
+    plan = _plan(job(read_table(spark, small_dir, "listing_snapshots")))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == shuffles
+    assert "Expand" not in plan and "description" not in plan
+
+
+def test_distinct_listings_stay_close_when_there_are_many(spark):
+    # Made up for the test: 60,000 listings, each in two files of one year.
+    rows = spark.range(120_000).select(
+        F.concat(F.lit("town_2019-0"), F.col("id") % 2 + 1, F.lit("-05_listings.csv")).alias("source_file"),
+        F.floor(F.col("id") / 2).alias("id"))
+    (row,) = quality.distinct_listings_approx(rows.repartition(5)).collect()
+    assert abs(row.listings - 60_000) <= 0.02 * 60_000
+
+
 def test_city_rates_sorted_order(spark, mid_dir):
     rows = jobs.city_rates_sorted(spark, mid_dir).collect()
     keys = [(r.city.encode("utf-8"), -1 if r.bedrooms is None else r.bedrooms) for r in rows]
