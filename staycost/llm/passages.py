@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycost.llm.memory import BATCH_BYTES, give_back, giving_back, limit_batches
-from staycost.llm.words import split_words, window_hashes
+from staycost.llm.words import split_words, window_hashes, word_places
 
 #: A block keeps this many low bytes of each hash; the rest follows from its range.
 _HASH_BYTES = 7
@@ -154,9 +154,9 @@ def cut_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, places in columns:
             left, words_of, removed = [], [], []
-            for words in split_words(texts):
-                bounds = np.cumsum([0, *words.counts])
-                for number, (start, stop) in enumerate(zip(bounds, bounds[1:]), words.first):
+            for first, counts, starts, ends in word_places(texts):
+                bounds = np.cumsum([0, *counts])
+                for number, (start, stop) in enumerate(zip(bounds, bounds[1:]), first):
                     text, size = texts[number].as_py(), int(stop - start)
                     blocks = places[number].as_py()
                     gone = np.zeros(size + 1, dtype=np.int64)
@@ -168,7 +168,7 @@ def cut_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_
                         kept = np.cumsum(gone)[:size] == 0
                         edges = np.flatnonzero(np.diff(np.concatenate([[0], kept, [0]])))
                         data = text.encode("utf-8")
-                        text = b" ".join(data[words.starts[start + low] : words.ends[start + high - 1]]
+                        text = b" ".join(data[starts[start + low] : ends[start + high - 1]]
                                          for low, high in zip(edges[::2], edges[1::2])).decode("utf-8")
                         removed.append(size - int(kept.sum()))
                     else:

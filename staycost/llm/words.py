@@ -88,6 +88,15 @@ def split_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         yield Words(first, counts, hash_words(fold_case(text) if lower else text, starts, ends), starts - begins, ends - begins)
 
 
+def word_places(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """As :func:`split_words`, without hashes: first text, words of each text, and their starts and ends in it."""
+    for first, text, bounds in text_chunks(texts):
+        starts, ends = find_words(text, bounds, _SPACE)
+        counts = np.diff(np.searchsorted(starts, bounds))
+        begins = np.repeat(bounds[:-1], counts)
+        yield first, counts, starts - begins, ends - begins
+
+
 def find_words(text: np.ndarray, bounds: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte of each word and the one behind it; ``gaps`` tells which of the 256 bytes are in no word."""
     size = len(text)
@@ -104,8 +113,17 @@ def fold_case(text: np.ndarray) -> np.ndarray:
 
 
 def hash_words(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of the bytes of each word."""
+    """64-bit hash of the bytes of each word.
+
+    A long text is hashed in parts of about ``CHUNK_BYTES``, cut between words.
+    """
     size = len(text)
+    if size > 2 * CHUNK_BYTES and len(starts) > 1:
+        cuts = np.unique([0, *np.searchsorted(starts, np.arange(CHUNK_BYTES, size, CHUNK_BYTES)), len(starts)])
+        if len(cuts) > 2:
+            return np.concatenate([
+                hash_words(text[starts[low] : ends[high - 1]], starts[low:high] - starts[low], ends[low:high] - starts[low])
+                for low, high in zip(cuts, cuts[1:])])
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum((text.astype(np.uint64) + np.uint64(1)) * _table(_BASE, size + 1)[:size], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _table(_INVERSE, size + 1)[starts])
