@@ -115,12 +115,11 @@ def listing_quality_report(spark, tables_dir):
 def quarantine_listing_rows(spark, tables_dir):
     """Usable rows go to one table and failing rows, with their reason, to a quarantine table.
 
-    Both hold the columns that the rate jobs read; long texts such as descriptions are neither read nor copied.
+    Both hold all columns but the long ``description``, which no rate job reads.
     One pass writes both: each task writes its rows into the ``outcome=usable`` or
     ``outcome=quarantine`` folder, and each folder is a table of its own.
     """
-    rows = _listings(spark, tables_dir).select("source_file", *listings.ANALYSIS_COLUMNS)
-    tagged = quality.quarantine_reason(rows)
+    tagged = quality.quarantine_reason(_listings(spark, tables_dir).drop("description"))
     tagged = tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "usable").otherwise("quarantine"))
     run = new_run_dir(spark, "quarantine_listing_rows")
     tagged.write.mode("overwrite").partitionBy("outcome").parquet(f"{run}/rows")
