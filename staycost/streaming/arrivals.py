@@ -39,10 +39,12 @@ def arrivals(listings: DataFrame) -> DataFrame:
     """``market, snapshot_date, landed_at, landed``: the news in listing rows, few for each file.
 
     Rows of files without a valid date keep a NULL date: they tell nothing of a market, but time goes on with them.
+    Rows without a landing time are no news.
     """
     date = snapshot_date("source_file")
-    rows = listings.select(F.when(date.isNotNull(), snapshot_market("source_file")).alias("market"), date.alias("snapshot_date"),
-                           "landed_at", F.unix_micros("landed_at").alias("landed"))
+    rows = listings.where(F.col("landed_at").isNotNull()).select(
+        F.when(date.isNotNull(), snapshot_market("source_file")).alias("market"), date.alias("snapshot_date"),
+        "landed_at", F.unix_micros("landed_at").alias("landed"))
     return rows.mapInArrow(_once, _ARRIVALS)
 
 

@@ -214,3 +214,9 @@ def test_overdue_markets_however_the_files_are_split(spark, tmp_path, cuts):
         found = [tuple(row) for row in arrivals.overdue_markets(spark, out).collect()]
         assert set(found) == _overdue(rows[:stop]) and len(found) == len(set(found))
     assert {row[0] for row in found} == {"a", "b", "c"}
+
+
+def test_rows_without_a_landing_time_are_no_news(spark):
+    # Made-up file names; the second has no landing time.
+    rows = spark.createDataFrame([("a_2019-01-01_x", dt.datetime(2019, 1, 2)), ("a_2019-02-01_x", None)], "source_file string, landed_at timestamp")
+    assert [row.snapshot_date for row in arrivals.arrivals(rows).collect()] == [dt.date(2019, 1, 1)]
