@@ -23,6 +23,8 @@ from staycost.llm.words import split_words, window_hashes, word_places
 _HASH_BYTES = 7
 #: Text whose windows one range of hashes gets.
 _RANGE_BYTES = 16 << 20
+#: Blocks that a Python worker hands on at once.
+_SENT_BYTES = 2 << 20
 _QUESTIONS = "range int, ids binary, counts binary, hashes binary, places binary"
 _NAMES = ["range", "ids", "counts", "hashes", "places"]
 
@@ -40,11 +42,13 @@ def _windows(ids: np.ndarray, texts: pa.Array, width: int) -> Iterator[tuple[np.
 def _copies(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which entries have an equal hash with a smaller id."""
     order = np.lexsort((ids, hashes))
-    sorted_hashes = hashes[order]
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = sorted_hashes[1:] != sorted_hashes[:-1]
+    values = hashes[order]
+    first = np.arange(len(order), dtype=np.uint32)  # where the entries with the same hash begin
+    first[1:][values[1:] == values[:-1]] = 0
+    np.maximum.accumulate(first, out=first)
+    values = ids[order]
     copy = np.empty(len(order), dtype=bool)
-    copy[order] = ids[order] > ids[order[new]][np.cumsum(new) - 1]
+    copy[order] = values > values[first]
     return copy
 
 
@@ -77,6 +81,45 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, stop - start) for start, stop in zip(bounds, bounds[1:]) if stop > start)
 
 
+def _questions(batch: pa.RecordBatch, width: int, bits: int) -> Iterator[tuple]:
+    """The blocks of some documents: windows they answer by themselves, then questions to each range that has any."""
+    chunks = list(_windows(batch.column(0).to_numpy(), batch.column(1), width))
+    if not chunks:
+        return
+    ids, places, hashes = map(np.concatenate, zip(*chunks))
+    del chunks
+    copy = _copies(hashes, ids)
+    if copy.any():  # answered here; passes through the exchange as it is
+        yield _packed(int(ids[0]) % (1 << bits), ids[copy], hashes[:0], places[copy])
+    # Windows repeated in one document ask once for each place.
+    asking = np.flatnonzero(~copy)
+    part = (hashes[asking] >> np.uint64(64 - bits)).astype(np.uint16)
+    asking = asking[np.argsort(part, kind="stable")]
+    bounds = np.cumsum([0, *np.bincount(part, minlength=1 << bits)])
+    for number, (start, stop) in enumerate(zip(bounds, bounds[1:])):
+        if stop > start:
+            some = asking[start:stop]
+            yield _packed(number, ids[some], hashes[some], places[some])
+
+
+def _in_batches(blocks: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Blocks as record batches of about ``_SENT_BYTES``, so that they are never held all at once."""
+    rows, size = [], 0
+    for block in blocks:
+        rows.append(block)
+        size += sum(map(len, block[1:]))
+        if size >= _SENT_BYTES:
+            yield _batch(rows)
+            rows, size = [], 0
+    if rows:
+        yield _batch(rows)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))], names=_NAMES)
+
+
 def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     """``id`` and ``places`` (packed 32-bit first words) of windows that a smaller id has too.
 
@@ -88,28 +131,9 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     bits = min(16, max(8, (size // _RANGE_BYTES).bit_length()))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for batch in batches for part in _slices(batch)):
-            chunks = list(_windows(batch.column(0).to_numpy(), batch.column(1), width))
-            if not chunks:
-                continue
-            ids, places, hashes = map(np.concatenate, zip(*chunks))
-            del chunks
-            copy = _copies(hashes, ids)
-            rows = []
-            if copy.any():  # answered here; passes through the exchange as it is
-                answer = _packed(int(ids[0]) % (1 << bits), ids[copy], hashes[:0], places[copy])
-                rows.append(answer)
-            # Windows repeated in one document ask once for each place.
-            asking = np.flatnonzero(~copy)
-            part = (hashes[asking] >> np.uint64(64 - bits)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            asking, bounds = asking[order], np.searchsorted(part[order], np.arange((1 << bits) + 1))
-            for number, (start, stop) in enumerate(zip(bounds, bounds[1:])):
-                if stop > start:
-                    some = asking[start:stop]
-                    rows.append(_packed(number, ids[some], hashes[some], places[some]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))], names=_NAMES)
+        for batch in batches:
+            for part in _slices(batch):
+                yield from _in_batches(_questions(part, width, bits))
 
     def answer(blocks: pa.Table) -> pa.Table:
         give_back()  # what the range before this one needed
@@ -127,9 +151,9 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
             places.append(place)
             hashes.append(full.view(np.uint64)[:, 0])
         if ids:
-            all_ids, all_places = np.concatenate(ids), np.concatenate(places)
-            copy = _copies(np.concatenate(hashes), all_ids)
-            known.append((all_ids[copy], all_places[copy]))
+            ids, places, hashes = np.concatenate(ids), np.concatenate(places), np.concatenate(hashes)
+            copy = _copies(hashes, ids)
+            known.append((ids[copy], places[copy]))
         ids, places = map(np.concatenate, zip(*known))
         order = np.argsort(ids, kind="stable")
         own, starts = np.unique(ids[order], return_index=True)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -240,3 +241,18 @@ def test_long_texts_reach_workers_in_small_batches(spark):
     rows = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), F.lit(20_000)).alias("text"))
     sizes = rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [batch.nbytes]}) for batch in batches), "size long").collect()
     assert len(sizes) >= 7 and max(row.size for row in sizes) <= memory.BATCH_BYTES + 100_000
+
+
+def test_the_passage_search_holds_little_more_than_its_texts():
+    """Memory for a batch of 8 MB, also while the batches after the first are read."""
+    words = np.random.default_rng(1).integers(10_000, 99_999, 1_300_000).astype(str)
+    batch = pa.record_batch({"id": np.arange(1_000), "text": [" ".join(part) for part in np.split(words, 1_000)]})
+    del words
+    tracemalloc.start()
+    try:
+        sizes = [part.nbytes for _ in range(2) for part in passages._in_batches(passages._questions(batch, 13, 8))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) > 20 << 20 and max(sizes) < 4 << 20
+    assert peak < 110 << 20
