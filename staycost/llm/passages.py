@@ -82,24 +82,30 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _questions(batch: pa.RecordBatch, width: int, bits: int) -> Iterator[tuple]:
-    """The blocks of some documents: windows they answer by themselves, then questions to each range that has any."""
+    """The blocks of some documents: questions to each range that has any, then the windows they answer by themselves."""
     chunks = list(_windows(batch.column(0).to_numpy(), batch.column(1), width))
     if not chunks:
         return
-    ids, places, hashes = map(np.concatenate, zip(*chunks))
+    ids, places, hashes = zip(*chunks)
     del chunks
-    copy = _copies(hashes, ids)
-    if copy.any():  # answered here; passes through the exchange as it is
-        yield _packed(int(ids[0]) % (1 << bits), ids[copy], hashes[:0], places[copy])
-    # Windows repeated in one document ask once for each place.
-    asking = np.flatnonzero(~copy)
-    part = (hashes[asking] >> np.uint64(64 - bits)).astype(np.uint16)
-    asking = asking[np.argsort(part, kind="stable")]
+    ids = np.concatenate(ids)  # one after the other: parts and whole are not held of all three
+    places = np.concatenate(places)
+    hashes = np.concatenate(hashes)
+    part = (hashes >> np.uint64(64 - bits)).astype(np.uint16)
     bounds = np.cumsum([0, *np.bincount(part, minlength=1 << bits)])
+    order = np.argsort(part, kind="stable").astype(np.uint32)
+    del part
+    copies = []
     for number, (start, stop) in enumerate(zip(bounds, bounds[1:])):
         if stop > start:
-            some = asking[start:stop]
+            some = order[start:stop]
+            copy = _copies(hashes[some], ids[some])
+            copies.append(some[copy])
+            some = some[~copy]  # windows repeated in one document ask once for each place
             yield _packed(number, ids[some], hashes[some], places[some])
+    known = np.sort(np.concatenate(copies)) if copies else order
+    if len(known):  # answered here; passes through the exchange as it is
+        yield _packed(int(ids[0]) % (1 << bits), ids[known], hashes[:0], places[known])
 
 
 def _in_batches(blocks: Iterator[tuple]) -> Iterator[pa.RecordBatch]:

@@ -13,8 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text hashed at once; a longer single text is hashed alone, whole.
-CHUNK_BYTES = 1 << 20
+#: Bytes of text hashed at once; a longer single text comes alone. Hashing takes some 50 times as much memory.
+CHUNK_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

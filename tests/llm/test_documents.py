@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
 from staycost.llm import bpe, chat, digest_index, line_runs, memory, packing, passages, shards, shingle_join, toxicity
+from staycost.llm import words as word_hashes
 from staycost.llm.queries import vocabulary
 from pyspark.sql import functions as F
 
@@ -243,6 +244,27 @@ def test_long_texts_reach_workers_in_small_batches(spark):
     assert len(sizes) >= 7 and max(row.size for row in sizes) <= memory.BATCH_BYTES + 100_000
 
 
+def test_hashing_words_takes_little_memory_beside_the_texts(monkeypatch):
+    """Tables that are kept for the next texts included."""
+    monkeypatch.setattr(word_hashes, "_powers", {})
+    texts = pa.array(["some words of a text " * 100] * 4_000)
+    tracemalloc.start()
+    try:
+        found = sum(len(words.hashes) for words in word_hashes.split_words(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 4_000 * 500
+    assert peak < 16 << 20
+
+
+def test_memory_is_given_back_after_each_batch(monkeypatch):
+    given = []
+    monkeypatch.setattr(memory, "give_back", lambda: given.append(True))
+    before = [len(given) for _ in memory.giving_back(iter)(iter("abc"))]
+    assert before == [0, 1, 2] and len(given) == 4
+
+
 def test_the_passage_search_holds_little_more_than_its_texts():
     """Memory for a batch of 8 MB, also while the batches after the first are read."""
     words = np.random.default_rng(1).integers(10_000, 99_999, 1_300_000).astype(str)
@@ -255,4 +277,4 @@ def test_the_passage_search_holds_little_more_than_its_texts():
     finally:
         tracemalloc.stop()
     assert sum(sizes) > 20 << 20 and max(sizes) < 4 << 20
-    assert peak < 110 << 20
+    assert peak < 60 << 20
